@@ -25,3 +25,32 @@ CASES = [
 def test_job_matches_reference_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
+
+from loanlens.plans import cleaning as C
+
+CLEANING_CASES = [
+    (C.parse_dates_multi, C.PARSE_DATES_MULTI_SQL),
+    (C.clean_numeric_audited, C.CLEAN_NUMERIC_AUDITED_SQL),
+    (C.clean_numeric_strict, C.CLEAN_NUMERIC_STRICT_SQL),
+    (C.clean_categories, C.CLEAN_CATEGORIES_SQL),
+    (C.credit_history_months, C.CREDIT_HISTORY_MONTHS_SQL),
+    (C.validate_customer_ids, C.VALIDATE_CUSTOMER_IDS_SQL),
+    (C.quarantine_income_outliers, C.QUARANTINE_INCOME_OUTLIERS_SQL),
+    (C.flagged_customer_rate, C.FLAGGED_CUSTOMER_RATE_SQL),
+    (C.age_outlier_replacement, C.AGE_OUTLIER_REPLACEMENT_SQL),
+    (C.affordability_ratios, C.AFFORDABILITY_RATIOS_SQL),
+    (C.credit_capacity_features, C.CREDIT_CAPACITY_FEATURES_SQL),
+    (C.loan_type_vocabulary, C.LOAN_TYPE_VOCABULARY_SQL),
+    (C.loan_type_indicators, C.LOAN_TYPE_INDICATORS_SQL),
+    (C.bureau_category_encodings, C.BUREAU_CATEGORY_ENCODINGS_SQL),
+    (C.occupation_pmet_flag, C.OCCUPATION_PMET_FLAG_SQL),
+    (C.category_codes, C.CATEGORY_CODES_SQL),
+    (C.raw_table_profile, C.RAW_TABLE_PROFILE_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", CLEANING_CASES, ids=[c[0].__name__ for c in CLEANING_CASES])
+def test_cleaning_job_matches_reference_sql(spark, dataset, job, sql):
+    root = data_root(dataset)
+    assert_same_rows(job(spark, root), duck_for(root).execute(sql))
