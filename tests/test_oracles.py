@@ -54,3 +54,19 @@ CLEANING_CASES = [
 def test_cleaning_job_matches_reference_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
+
+from loanlens.plans import history as H
+
+HISTORY_CASES = [
+    (H.asof_customer_profile, H.ASOF_CUSTOMER_PROFILE_SQL),
+    (H.all_prior_versions_join, H.ALL_PRIOR_VERSIONS_JOIN_SQL),
+    (H.prior_signal_stats, H.PRIOR_SIGNAL_STATS_SQL),
+    (H.clickstream_lookback_6m, H.CLICKSTREAM_LOOKBACK_6M_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", HISTORY_CASES, ids=[c[0].__name__ for c in HISTORY_CASES])
+def test_history_job_matches_reference_sql(spark, dataset, job, sql):
+    root = data_root(dataset)
+    assert_same_rows(job(spark, root), duck_for(root).execute(sql))
