@@ -184,3 +184,14 @@ def default_rate_by_origination(ledger: DataFrame, dpd: int = DEFAULT_DPD,
         F.count_if(F.col("dpd") >= dpd).alias("defaults"),
     )
     return out.withColumn("default_rate", F.col("defaults") / F.col("loans"))
+
+
+def overdue_truth(ledger: DataFrame, first_mob: int = 3, last_mob: int = 6) -> DataFrame:
+    """Per loan with a valid customer id: 1 when any instalment `first_mob`..`last_mob` is overdue.
+
+    Young loans without those instalments get 0. Runs on the loan partitioning of the dedup.
+    """
+    cur = current_ledger(ledger).filter(valid_customer_id("Customer_ID"))
+    return cur.groupBy("loan_id").agg(F.max(
+        F.when(F.col("installment_num").between(first_mob, last_mob) & (F.col("overdue_amt") > 0), 1)
+        .otherwise(0)).cast("int").alias("label"))

@@ -26,13 +26,12 @@ def fit_category_codes(df: DataFrame, col: str) -> DataFrame:
                          .cast("int").alias("code"), "rows")
 
 
-def apply_category_codes(df: DataFrame, col: str, codes: DataFrame, out: str) -> DataFrame:
-    """Replace a categorical column by its code; unseen levels take the code of `Unknown`.
+def category_code_map(codes: DataFrame) -> dict:
+    """The fitted level-to-code map; a category list, small enough to keep with the model."""
+    return {r.level: r.code for r in codes.select("level", "code").collect()}
 
-    The code table is a category list, so it is broadcast.
-    """
-    unknown = codes.filter(F.col("level") == UNKNOWN).select(F.col("code").alias("_unknown"))
-    joined = df.withColumn("_level", category_level(col)).join(
-        F.broadcast(codes.select(F.col("level").alias("_level"), F.col("code").alias("_code"))),
-        "_level", "left").crossJoin(F.broadcast(unknown))
-    return joined.withColumn(out, F.coalesce("_code", "_unknown")).drop("_level", "_code", "_unknown")
+
+def apply_category_codes(df: DataFrame, col: str, code_map: dict, out: str) -> DataFrame:
+    """Replace a categorical column by its code; unseen levels take the code of `Unknown`."""
+    mapping = F.create_map(*[x for k, v in sorted(code_map.items()) for x in (F.lit(k), F.lit(v))])
+    return df.withColumn(out, F.coalesce(mapping[category_level(col)], F.lit(code_map[UNKNOWN])))

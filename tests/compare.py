@@ -1,6 +1,7 @@
 """Row-multiset comparison of a Spark result with a DuckDB result."""
 
 import datetime as dt
+import decimal
 import math
 from collections import Counter
 
@@ -15,6 +16,8 @@ def _norm(v):
         return None
     if v is pd.NaT:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, (np.floating, float)):
         v = float(v)
         if v == 0:

@@ -70,3 +70,38 @@ HISTORY_CASES = [
 def test_history_job_matches_reference_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
+
+from loanlens.plans import monitoring as MN
+
+MONITORING_CASES = [
+    (MN.model_confusion_metrics, MN.MODEL_CONFUSION_METRICS_SQL),
+    (MN.classification_report, MN.CLASSIFICATION_REPORT_SQL),
+    (MN.period_metrics, MN.PERIOD_METRICS_SQL),
+    (MN.roc_curve_points, MN.ROC_CURVE_POINTS_SQL),
+    (MN.pr_curve_points, MN.PR_CURVE_POINTS_SQL),
+    (MN.score_summary, MN.SCORE_SUMMARY_SQL),
+    (MN.score_histogram, MN.SCORE_HISTOGRAM_SQL),
+    (MN.score_psi_drift, MN.SCORE_PSI_DRIFT_SQL),
+    (MN.score_bands, MN.SCORE_BANDS_SQL),
+    (MN.auc_stability, MN.AUC_STABILITY_SQL),
+    (MN.matured_prediction_join, MN.MATURED_PREDICTION_JOIN_SQL),
+    (MN.monitor_matured_predictions, MN.MONITOR_MATURED_PREDICTIONS_SQL),
+    (MN.latest_monitoring_metrics, MN.LATEST_MONITORING_METRICS_SQL),
+    (MN.metric_trend, MN.METRIC_TREND_SQL),
+    (MN.model_leaderboard, MN.MODEL_LEADERBOARD_SQL),
+    (MN.metrics_vs_baseline, MN.METRICS_VS_BASELINE_SQL),
+    (MN.snapshot_alerts, MN.SNAPSHOT_ALERTS_SQL),
+    (MN.threshold_evaluation, MN.THRESHOLD_EVALUATION_SQL),
+    (MN.retrain_decision, MN.RETRAIN_DECISION_SQL),
+    (MN.monitoring_report_strict, MN.MONITORING_REPORT_STRICT_SQL),
+    (MN.retrain_gate_strict, MN.RETRAIN_GATE_STRICT_SQL),
+    (MN.resolve_prediction_cohort, MN.RESOLVE_PREDICTION_COHORT_SQL),
+    (MN.unmatched_prediction_samples, MN.UNMATCHED_PREDICTION_SAMPLES_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", MONITORING_CASES, ids=[c[0].__name__ for c in MONITORING_CASES])
+def test_monitoring_job_matches_reference_sql(spark, dataset, job, sql):
+    root = data_root(dataset)
+    assert_same_rows(job(spark, root), duck_for(root).execute(sql))
