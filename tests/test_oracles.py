@@ -105,3 +105,21 @@ MONITORING_CASES = [
 def test_monitoring_job_matches_reference_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
+
+from loanlens.plans import registry as RG
+
+REGISTRY_CASES = [
+    (RG.oot_degradation, RG.OOT_DEGRADATION_SQL),
+    (RG.oot_trend, RG.OOT_TREND_SQL),
+    (RG.select_best_model, RG.SELECT_BEST_MODEL_SQL),
+    (RG.latest_registered_model, RG.LATEST_REGISTERED_MODEL_SQL),
+    (RG.inference_backfill, RG.INFERENCE_BACKFILL_SQL),
+    (RG.snapshot_readiness, RG.SNAPSHOT_READINESS_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", REGISTRY_CASES, ids=[c[0].__name__ for c in REGISTRY_CASES])
+def test_registry_job_matches_reference_sql(spark, dataset, job, sql):
+    root = data_root(dataset)
+    assert_same_rows(job(spark, root), duck_for(root).execute(sql))
