@@ -123,3 +123,19 @@ REGISTRY_CASES = [
 def test_registry_job_matches_reference_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
+
+from loanlens.plans import silver as SV
+
+SILVER_CASES = [
+    (SV.silver_ledger_snapshot, SV.SILVER_LEDGER_SNAPSHOT_SQL),
+    (SV.silver_clickstream_snapshot, SV.SILVER_CLICKSTREAM_SNAPSHOT_SQL),
+    (SV.silver_attributes_snapshot, SV.SILVER_ATTRIBUTES_SNAPSHOT_SQL),
+    (SV.bronze_snapshot_extract, SV.BRONZE_SNAPSHOT_EXTRACT_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", SILVER_CASES, ids=[c[0].__name__ for c in SILVER_CASES])
+def test_silver_job_matches_reference_sql(spark, dataset, job, sql):
+    root = data_root(dataset)
+    assert_same_rows(job(spark, root), duck_for(root).execute(sql))
