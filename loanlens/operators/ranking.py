@@ -6,8 +6,8 @@ the group in one task, and a group may hold a third of all rows. Instead:
 
 1. observations collapse to counts per (group, distinct value), with partial aggregation
    before the shuffle;
-2. the distinct values of each group are cut into equal-width value buckets, and running
-   totals are computed per (group, bucket) in parallel;
+2. the distinct values of each group are cut into value buckets at approximate quantiles, and
+   running totals are computed per (group, bucket) in parallel;
 3. per-bucket totals (at most `buckets` rows per group) give each bucket its offset, which is
    joined back.
 
@@ -34,23 +34,36 @@ def _ungrouped(df: DataFrame, group_cols):
     return df if group_cols else df.drop(_ALL)
 
 
+def _edge_search(value, edges, lo: int, hi: int):
+    """Number of `edges[lo:hi]` (sorted, 1-based positions) strictly below `value`.
+
+    A balanced tree of comparisons, built once per plan, so the search stays in generated
+    code instead of an interpreted higher-order function.
+    """
+    if lo >= hi:
+        return F.lit(lo - 1)
+    mid = (lo + hi) // 2
+    return F.when(value > F.element_at(edges, mid), _edge_search(value, edges, mid + 1, hi)) \
+        .otherwise(_edge_search(value, edges, lo, mid))
+
+
 def running_totals(counts: DataFrame, group_cols: list, value_col: str, sum_cols: list,
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add `cum_<c>`: the sum of `c` over rows of the group with value <= this row's value.
 
-    `counts` must hold one row per (group, value); the value must not be NULL.
+    `counts` must hold one row per (group, value); the value must not be NULL. Bucket edges are
+    approximate quantiles of the group's distinct values, so buckets stay balanced whatever
+    the distribution (heavy tails, clusters); exactness never depends on the edges.
     """
     if not group_cols:
         counts, g = _grouped(counts, group_cols)
         return _ungrouped(running_totals(counts, g, value_col, sum_cols, buckets), group_cols)
     g = list(group_cols)
-    span = counts.groupBy(*g).agg(F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi"))
-    with_span = counts.join(span, g, "inner")
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(
-        F.floor(F.try_divide(F.col(value_col) - F.col("_lo"), width) * buckets).cast("int"),
-        F.lit(buckets - 1))).otherwise(F.lit(0))
-    b = with_span.withColumn("_bucket", bucket).drop("_lo", "_hi")
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*g).agg(
+        F.percentile_approx(F.col(value_col), probs, 10 * buckets).alias("_edges"))
+    b = counts.join(edges, g, "inner").withColumn(
+        "_bucket", _edge_search(F.col(value_col), F.col("_edges"), 1, buckets)).drop("_edges")
 
     in_bucket = Window.partitionBy(*g, "_bucket").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
