@@ -85,8 +85,11 @@ def matured_labels(ledger: DataFrame, snapshot=None, dpd: int = DEFAULT_DPD,
 
 
 def labels_from_current(cur: DataFrame, snapshot=None, dpd: int = DEFAULT_DPD,
-                        mob: int = DEFAULT_MOB) -> DataFrame:
-    """`matured_labels` over an already deduplicated ledger (lets jobs share one dedup)."""
+                        mob: int = DEFAULT_MOB, extra=()) -> DataFrame:
+    """`matured_labels` over an already deduplicated ledger (lets jobs share one dedup).
+
+    `extra` names further ledger columns to keep (for instance the loan start date).
+    """
     cur = cur.filter((F.col("installment_num") == mob) & valid_customer_id("Customer_ID"))
     cur = cur.withColumn("snapshot_date", parse_date_multi("snapshot_date"))
     if snapshot is None:
@@ -98,7 +101,7 @@ def labels_from_current(cur: DataFrame, snapshot=None, dpd: int = DEFAULT_DPD,
         "loan_id", "Customer_ID",
         (F.col("dpd") >= dpd).cast("int").alias("label"),
         F.lit(label_tag(dpd, mob)).alias("label_def"),
-        "snapshot_date",
+        "snapshot_date", *extra,
     )
 
 

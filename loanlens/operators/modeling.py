@@ -35,3 +35,133 @@ def apply_category_codes(df: DataFrame, col: str, code_map: dict, out: str) -> D
     """Replace a categorical column by its code; unseen levels take the code of `Unknown`."""
     mapping = F.create_map(*[x for k, v in sorted(code_map.items()) for x in (F.lit(k), F.lit(v))])
     return df.withColumn(out, F.coalesce(mapping[category_level(col)], F.lit(code_map[UNKNOWN])))
+
+
+# ---------------------------------------------------------------------------------------------
+# Temporal and stratified splits
+# ---------------------------------------------------------------------------------------------
+
+# Window lengths in months counted back from the reference month: out-of-time, test,
+# validation and train.
+DEFAULT_WINDOW_MONTHS = {"oot": 1, "test": 2, "validation": 3, "train": 12}
+SPLIT_ORDER = ["train", "validation", "test", "oot"]
+
+
+def relative_windows(snapshot, label_lag_months: int = 6, lengths=None) -> dict:
+    """Split windows (first month, last month), counted back from snapshot minus the label lag.
+
+    The out-of-time window is the reference month itself; the others precede it in the order
+    test, validation, train. All bounds are inclusive month starts.
+    """
+    from loanlens.functions.dates import add_months_py, as_date
+    lengths = dict(DEFAULT_WINDOW_MONTHS if lengths is None else lengths)
+    ref = add_months_py(as_date(snapshot).replace(day=1), -label_lag_months)
+    windows, end = {}, ref
+    for split in ("oot", "test", "validation", "train"):
+        start = add_months_py(end, -(lengths[split] - 1))
+        windows[split] = (start, end)
+        end = add_months_py(start, -1)
+    return windows
+
+
+def assign_window(date_col: str, windows: dict):
+    """Name of the first window containing the date's month, else NULL (a CASE expression)."""
+    from loanlens.functions.dates import to_date_lit
+    month = F.trunc(F.col(date_col), "month")
+    expr = None
+    for split, (lo, hi) in windows.items():
+        cond = month.between(to_date_lit(lo), to_date_lit(hi))
+        expr = F.when(cond, F.lit(split)) if expr is None else expr.when(cond, F.lit(split))
+    return expr
+
+
+def windows_frame(spark, windows: dict) -> DataFrame:
+    return spark.createDataFrame([(k, lo, hi) for k, (lo, hi) in windows.items()],
+                                 "split string, window_start date, window_end date")
+
+
+def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2,
+                     seed: int = 42, buckets: int = 1024) -> DataFrame:
+    """Seeded split keeping class shares: exactly round(test_share * n_c) test rows per class.
+
+    Rows are ordered within their class by a 64-bit hash of (key, seed), so a row's split
+    depends only on its key and the seed, never on partitioning. The cut point per class is
+    found with distributed running counts, so no class is ever sorted in one task.
+    """
+    from loanlens.operators import ranking as R
+    h = df.select(key, label, F.xxhash64(F.col(key).cast("string"), F.lit(seed)).alias("_h"))
+    counts = h.groupBy(label, "_h").agg(F.count(F.lit(1)).alias("_n"))
+    ladder = R.running_totals(counts, [label], "_h", ["_n"], buckets)
+    sizes = counts.groupBy(label).agg(F.sum("_n").alias("_total"))
+    quota = F.floor(F.col("_total") * test_share + 0.5)
+    cut = (ladder.join(sizes, label).filter(F.col("cum__n") <= quota)
+           .groupBy(label).agg(F.max("_h").alias("_cut")))
+    out = h.join(cut, label, "left")
+    is_test = F.coalesce(F.col("_h") <= F.col("_cut"), F.lit(False))
+    return out.select(key, label, F.when(is_test, "test").otherwise("train").alias("split"))
+
+
+def balanced_weights(df: DataFrame, label: str) -> DataFrame:
+    """Per class: rows and weight n / (k * n_c), so every class weighs n / k in total."""
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
+    every = Window.partitionBy()
+    n, k = F.sum("rows").over(every), F.count(F.lit(1)).over(every)
+    return counts.select(label, "rows", (n / (k * F.col("rows"))).alias("weight"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Fitted preprocessing: exact medians and standardisation, learnt on the training rows only
+# ---------------------------------------------------------------------------------------------
+
+def long_values(df: DataFrame, columns: list) -> DataFrame:
+    """(column_name, value) rows for the given numeric columns."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                      for c in columns])
+    return df.select(F.inline(pairs))
+
+
+def exact_medians(df: DataFrame, columns: list) -> DataFrame:
+    """Exact median (middle pair averaged) and NULL count per column."""
+    from loanlens.operators import ranking as R
+    long = long_values(df, columns)
+    med = R.exact_median(long, ["column_name"], "value", out="median")
+    missing = long.groupBy("column_name").agg(F.count_if(F.col("value").isNull()).alias("missing"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(med, "column_name", "left").join(missing, "column_name", "left").select(
+        "column_name", "median", F.coalesce(F.col("missing"), F.lit(0)).alias("missing"))
+
+
+def standard_stats(df: DataFrame, columns: list) -> DataFrame:
+    """Mean, population deviation and non-NULL count per column, in one aggregate."""
+    aggs = []
+    for c in columns:
+        x = F.col(c).cast("double")
+        aggs += [F.avg(x).alias(f"m__{c}"), F.stddev_pop(x).alias(f"s__{c}"), F.count(x).alias(f"n__{c}")]
+    one = df.agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m__{c}").alias("mean"),
+                                 F.col(f"s__{c}").alias("std"), F.col(f"n__{c}").alias("n"))
+                        for c in columns])
+    return one.select(F.inline(entries))
+
+
+def fitted_values(stats: DataFrame, value_col: str) -> dict:
+    """Bring one fitted statistic per feature to the driver (a handful of numbers)."""
+    return {r.column_name: r[value_col] for r in stats.select("column_name", value_col).collect()}
+
+
+def scale_columns(df: DataFrame, means: dict, stds: dict) -> DataFrame:
+    """(x - mean) / std, 0 where the deviation is 0 or unknown."""
+    out = {}
+    for c, m in means.items():
+        s = stds.get(c)
+        if m is None or not s:
+            out[c] = F.lit(0.0)
+        else:
+            out[c] = (F.col(c).cast("double") - F.lit(m)) / F.lit(s)
+    return df.withColumns(out)
+
+
+def fill_with_values(df: DataFrame, values: dict) -> DataFrame:
+    """Replace NULLs of each column by its fitted value; columns without one are left as is."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(float(v)))
+                           for c, v in values.items() if v is not None})
