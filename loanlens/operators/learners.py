@@ -115,7 +115,8 @@ def save_bundle(spark: SparkSession, store: str, model_id: str, version: str, ki
     spark.createDataFrame([(json.dumps(doc, default=str),)], "doc string").coalesce(1) \
         .write.mode("overwrite").text(os.path.join(path, "meta"))
     spark.createDataFrame(
-        [(model_id, version, kind, meta.get("training_snapshot"), meta.get("label_definition"),
+        [(model_id, version, kind, _date_or_none(meta.get("training_snapshot")),
+          meta.get("label_definition"),
           len(meta.get("features", [])), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
           json.dumps(meta.get("hyperparameters", {})), path)],
         "model_id string, model_version string, model_type string, training_snapshot date, "
@@ -124,6 +125,10 @@ def save_bundle(spark: SparkSession, store: str, model_id: str, version: str, ki
     return path
 
 
+def _date_or_none(value):
+    return dt.date.fromisoformat(str(value)) if value else None
+
+
 def latest_bundle(spark: SparkSession, store: str, model_id: str, on=None):
     """Load the newest registered bundle of a model (trained on or before `on`); error if none."""
     reg = spark.read.parquet(os.path.join(store, "registry")).filter(F.col("model_id") == model_id)

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+# Upper bound on buckets: the bucket search is a balanced comparison tree compiled into the
+# generated code, and deeper trees stop compiling.
+MAX_BUCKETS = 256
 _ALL = "_all_rows"
 
 
@@ -59,6 +62,7 @@ def running_totals(counts: DataFrame, group_cols: list, value_col: str, sum_cols
         counts, g = _grouped(counts, group_cols)
         return _ungrouped(running_totals(counts, g, value_col, sum_cols, buckets), group_cols)
     g = list(group_cols)
+    buckets = max(1, min(buckets, MAX_BUCKETS))
     probs = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*g).agg(
         F.percentile_approx(F.col(value_col), probs, 10 * buckets).alias("_edges"))
