@@ -43,7 +43,7 @@ STRICT_MEDIAN_COLUMNS = ["Age", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "N
 
 
 def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                  vocabulary=None) -> DataFrame:
+                  vocabulary=None, spine: DataFrame | None = None) -> DataFrame:
     """Point-in-time features per loan application (one snapshot per application month).
 
     Spine: current instalment-0 rows with a valid id and a parseable start date. Each spine row
@@ -51,8 +51,9 @@ def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     six-month clickstream means, occupation and category encodings, loan-type indicators for
     a frozen vocabulary, and `feature_snapshot_date`. Many snapshots are built in one job.
     """
-    ledger = read_table(spark, root, "loan_daily")
-    spine = (L.application_spine(ledger)
+    if spine is None:
+        spine = L.application_spine(read_table(spark, root, "loan_daily"))
+    spine = (spine
              .filter(F.col("loan_start_date").isNotNull() & F.col("Customer_ID").rlike(r"^CUS_0x[0-9A-Fa-f]+$"))
              .select("loan_id", "Customer_ID", "loan_start_date", "loan_amt", "tenure"))
     attrs = S.silver_attributes(read_table(spark, root, "customer_attributes"), as_of).filter(
@@ -70,7 +71,7 @@ def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                         ["Age", "valid_age", "valid_ssn", "Occupation", "is_PMET"])
     out = out.drop("version_date")
     out = T.asof_latest(out, fin, "loan_start_date", "fin_date", BUREAU_VALUES + loan_flags)
-    look = H.clickstream_lookback_6m(spark, root)
+    look = H.lookback_for(spark, root, spine.select("loan_id", "Customer_ID", "loan_start_date"))
     out = out.join(look, "loan_id", "left")
     out = B.category_encodings(out).drop("Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour",
                                          "Occupation", "fin_date")

@@ -90,6 +90,11 @@ GROUP BY s.loan_id
 def clickstream_lookback_6m(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
     """Mean of each of the twenty signals over the 180 days up to each loan start, and the count."""
     spine = dated_spine(spark, root).select("loan_id", "Customer_ID", "loan_start_date")
+    return lookback_for(spark, root, spine, days)
+
+
+def lookback_for(spark: SparkSession, root: str, spine: DataFrame, days: int = 180) -> DataFrame:
+    """Look-back window statistics for any spine of (loan_id, Customer_ID, loan_start_date)."""
     events = T.dated_versions(read_table(spark, root, "customer_clickstream"), out="event_date")
     aggs = [F.avg(c).alias(f"avg_{c}_last_6m") for c in SIGNALS]
     aggs.append(F.count(F.lit(1)).alias("clickstream_snapshot_count"))
