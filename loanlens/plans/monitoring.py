@@ -639,3 +639,40 @@ SELECT m.model_id, 'scores_only',
                  WHERE so.model_id = m.model_id)), [])
 FROM m
 """
+
+
+def decision_history(spark: SparkSession, root: str, history: DataFrame | None = None) -> DataFrame:
+    """Retraining decision of every model and monitored snapshot, in one job."""
+    history = monitoring_history(spark, root) if history is None else history
+    rated = G.evaluate_thresholds(history, read_table(spark, root, "model_registry"),
+                                  read_table(spark, root, "model_split_metrics"), G.limits_table(spark))
+    keys = ["model_id", "snapshot_date"]
+    decisions = G.decision_record(rated, G.overall_action(rated, keys), keys)
+    return decisions.join(history.select(*keys, "total_samples"), keys)
+
+
+def monitoring_history_json(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write monitoring and decision records as JSON per snapshot and read every document back.
+
+    One row per document: record type, model, parsed snapshot date, source file name and the
+    record's remaining fields as JSON text, ordered by snapshot.
+    """
+    from loanlens.plans.silver import work_dir
+    from loanlens.sources import json_records as J
+    import hashlib
+    import os
+    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    out_root = out_root or work_dir(spark, os.path.join("monitoring_json", key))
+    history = monitoring_history(spark, root).persist()
+    decisions = decision_history(spark, root, history)
+    kinds = {"monitoring": history, "decision": decisions}
+    out = []
+    for kind, df in kinds.items():
+        path = os.path.join(out_root, kind)
+        J.write_records(df, path)
+        back = J.read_records(spark, path, df.schema)
+        payload = F.to_json(F.struct(*[c for c in df.columns if c not in ("model_id", "snapshot_date")]))
+        out.append(back.select(F.lit(kind).alias("record_type"), "model_id", "snapshot_date",
+                               "source_file", payload.alias("payload")))
+    history.unpersist()
+    return out[0].unionByName(out[1]).orderBy("snapshot_date", "record_type", "model_id")

@@ -80,3 +80,20 @@ def test_bronze_snapshot_written_as_csv_and_rerun_replaces_it(spark, tmp_out):
     assert first == SV.bronze_snapshot_extract(spark, root, "2024-06-01").count()
     attrs = spark.read.option("header", "true").csv(paths["customer_attributes"]).count()
     assert attrs == read_table(spark, root, "customer_attributes").count()
+
+
+def test_landing_keeps_text_and_nulls_only_the_tokens(spark, tmp_out):
+    from loanlens.sources.landing import land_sources
+    # Made-up extract for the test: padded text, null tokens, an empty field and a lower-case id.
+    path = os.path.join(tmp_out, "extract.csv")
+    with open(path, "w") as fh:
+        fh.write("Customer_ID,Age,Name\n")
+        fh.write(" CUS_0xab,34_,  Ann \n")
+        fh.write("CUS_0x1,NA,null\n")
+        fh.write("cus_0x2,,NaN\n")
+    report = land_sources(spark, {"people": path, "absent": os.path.join(tmp_out, "none.csv")},
+                          os.path.join(tmp_out, "bronze"))
+    assert [(r.table_name, r.rows, r.columns) for r in report.collect()] == [("people", 3, 3)]
+    rows = spark.read.parquet(os.path.join(tmp_out, "bronze", "people")).collect()
+    got = sorted((r.Customer_ID, r.Age, r.Name) for r in rows)
+    assert got == sorted([(" CUS_0xab", "34_", "  Ann "), ("CUS_0x1", None, None), ("cus_0x2", None, None)])
