@@ -198,3 +198,68 @@ def overdue_truth(ledger: DataFrame, first_mob: int = 3, last_mob: int = 6) -> D
     return cur.groupBy("loan_id").agg(F.max(
         F.when(F.col("installment_num").between(first_mob, last_mob) & (F.col("overdue_amt") > 0), 1)
         .otherwise(0)).cast("int").alias("label"))
+
+
+# Days-past-due buckets used for roll rates, as (name, lowest dpd) in ascending order.
+DPD_BUCKETS = [("current", 0), ("1-29", 1), ("30-59", 30), ("60-89", 60), ("90+", 90)]
+
+
+def dpd_bucket(dpd_col: str = "dpd"):
+    expr = None
+    for name, lo in reversed(DPD_BUCKETS):
+        cond = F.col(dpd_col) >= lo
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
+
+
+def observed_ledger(ledger: DataFrame) -> DataFrame:
+    """Current-ledger rows with a valid id and parseable dates, with days past due."""
+    cur = current_ledger(ledger).filter(valid_customer_id("Customer_ID"))
+    cur = parse_ledger_dates(cur).filter(
+        F.col("snapshot_date").isNotNull() & F.col("loan_start_date").isNotNull())
+    return with_days_past_due(cur)
+
+
+def vintage_curves(ledger: DataFrame) -> DataFrame:
+    """Per origination month and month on book: loans observed and the cumulative share of the
+    cohort that has been 30+ and 90+ days past due by then.
+
+    A loan's first bad month is found per loan (on the dedup's loan partitioning); the curve is
+    a running sum over the small (cohort, month-on-book) table.
+    """
+    rows = observed_ledger(ledger).withColumn("cohort", F.trunc("loan_start_date", "month"))
+    per_loan = rows.groupBy("loan_id").agg(
+        F.min("cohort").alias("cohort"),
+        F.min(F.when(F.col("dpd") >= 30, F.col("mob"))).alias("first30"),
+        F.min(F.when(F.col("dpd") >= 90, F.col("mob"))).alias("first90"))
+    sizes = per_loan.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_loans"))
+    observed = rows.groupBy("cohort", "mob").agg(F.count_distinct("loan_id").alias("loans_observed"))
+    new30 = per_loan.groupBy("cohort", F.col("first30").alias("mob")).agg(F.count(F.lit(1)).alias("n30"))
+    new90 = per_loan.groupBy("cohort", F.col("first90").alias("mob")).agg(F.count(F.lit(1)).alias("n90"))
+    w = Window.partitionBy("cohort").orderBy("mob").rowsBetween(Window.unboundedPreceding, 0)
+    grid = (observed.join(new30, ["cohort", "mob"], "left").join(new90, ["cohort", "mob"], "left")
+            .join(sizes, "cohort"))
+    return grid.select(
+        F.col("cohort").alias("origination_month"), "mob", "cohort_loans", "loans_observed",
+        F.sum(F.coalesce("n30", F.lit(0))).over(w).alias("ever_30dpd"),
+        F.sum(F.coalesce("n90", F.lit(0))).over(w).alias("ever_90dpd"),
+    ).withColumns({"ever_30dpd_rate": F.col("ever_30dpd") / F.col("cohort_loans"),
+                   "ever_90dpd_rate": F.col("ever_90dpd") / F.col("cohort_loans")})
+
+
+def roll_rates(ledger: DataFrame) -> DataFrame:
+    """Share of loans moving between days-past-due buckets from one instalment to the next.
+
+    The previous instalment comes from a `lag` over each loan's instalments, which reuses the
+    dedup's loan partitioning instead of a self-join shuffle. Keyed by the later snapshot month.
+    """
+    rows = observed_ledger(ledger).withColumn("bucket", dpd_bucket())
+    w = Window.partitionBy("loan_id").orderBy("installment_num")
+    pairs = rows.select("loan_id", "installment_num", "snapshot_date", "bucket",
+                        F.lag("installment_num").over(w).alias("prev_num"),
+                        F.lag("bucket").over(w).alias("from_bucket"))
+    pairs = pairs.filter(F.col("prev_num") == F.col("installment_num") - 1)
+    counts = pairs.groupBy("snapshot_date", "from_bucket", F.col("bucket").alias("to_bucket")).agg(
+        F.count(F.lit(1)).alias("loans"))
+    w2 = Window.partitionBy("snapshot_date", "from_bucket")
+    return counts.withColumn("share", F.col("loans") / F.sum("loans").over(w2))

@@ -81,7 +81,7 @@ def windows_frame(spark, windows: dict) -> DataFrame:
 
 
 def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2,
-                     seed: int = 42, buckets: int = 256) -> DataFrame:
+                     seed: int = 42, buckets: int | None = None) -> DataFrame:
     """Seeded split keeping class shares: exactly round(test_share * n_c) test rows per class.
 
     Rows are ordered within their class by a 64-bit hash of (key, seed), so a row's split

@@ -28,10 +28,14 @@ def matured_pairs(labels: DataFrame, latest: DataFrame, lag_months: int = LABEL_
 def monitoring_records(pairs: DataFrame, group_cols=("model_id", "snapshot_date")) -> DataFrame:
     """Confusion counts, threshold metrics, AUC and score statistics per group."""
     g = list(group_cols)
+    s = F.col("prediction_proba")
     c = M.confusion_counts(pairs, g).withColumns(M.threshold_metrics())
-    auc = R.exact_auc(pairs, g, "prediction_proba", "label", out="roc_auc")
-    stats = M.score_statistics(pairs, g, prefix="", suffix="_prediction_proba")
-    out = c.join(auc, g, "left").join(stats, g, "left")
+    basic = pairs.groupBy(*g).agg(F.avg(s).alias("mean_prediction_proba"),
+                                  F.stddev_pop(s).alias("std_prediction_proba"),
+                                  F.min(s).alias("min_prediction_proba"),
+                                  F.max(s).alias("max_prediction_proba"))
+    ranked = R.auc_and_median(pairs, g, "prediction_proba", "label", median_out="median_prediction_proba")
+    out = c.join(basic, g, "left").join(ranked, g, "left")
     return out.select(
         *g,
         F.col("n").alias("total_samples"),

@@ -11,6 +11,8 @@ the group in one task, and a group may hold a third of all rows. Instead:
 3. per-bucket totals (at most `buckets` rows per group) give each bucket its offset, which is
    joined back.
 
+The bucket count follows the data: a group small enough for one task is ordered directly.
+
 Only step 3 orders a whole group, and it sees one row per bucket, never data rows.
 """
 
@@ -19,7 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+from loanlens.operators.reuse import shared
+
+DEFAULT_BUCKETS = None
+# Target number of distinct values per bucket when the bucket count is chosen from the data.
+VALUES_PER_BUCKET = 200_000
 # Upper bound on buckets: the bucket search is a balanced comparison tree compiled into the
 # generated code, and deeper trees stop compiling.
 MAX_BUCKETS = 256
@@ -50,19 +56,34 @@ def _edge_search(value, edges, lo: int, hi: int):
         .otherwise(_edge_search(value, edges, lo, mid))
 
 
+def choose_buckets(counts: DataFrame, group_cols: list) -> int:
+    """Buckets for the largest group: one per `VALUES_PER_BUCKET` distinct values, at most 256."""
+    largest = counts.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    return max(1, min(MAX_BUCKETS, -(-largest // VALUES_PER_BUCKET)))
+
+
 def running_totals(counts: DataFrame, group_cols: list, value_col: str, sum_cols: list,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add `cum_<c>`: the sum of `c` over rows of the group with value <= this row's value.
 
     `counts` must hold one row per (group, value); the value must not be NULL. Bucket edges are
     approximate quantiles of the group's distinct values, so buckets stay balanced whatever
-    the distribution (heavy tails, clusters); exactness never depends on the edges.
+    the distribution (heavy tails, clusters); exactness never depends on the edges. Without an
+    explicit bucket count, the distinct values are materialised once and the count is chosen
+    from the largest group, so small groups skip the bucketing altogether.
     """
     if not group_cols:
         counts, g = _grouped(counts, group_cols)
         return _ungrouped(running_totals(counts, g, value_col, sum_cols, buckets), group_cols)
     g = list(group_cols)
+    if buckets is None:
+        counts = shared(counts)
+        buckets = choose_buckets(counts, g)
     buckets = max(1, min(buckets, MAX_BUCKETS))
+    if buckets == 1:
+        w = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding,
+                                                                  Window.currentRow)
+        return counts.select(*counts.columns, *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols])
     probs = [i / buckets for i in range(1, buckets)]
     edges = counts.groupBy(*g).agg(
         F.percentile_approx(F.col(value_col), probs, 10 * buckets).alias("_edges"))
@@ -92,7 +113,7 @@ def class_counts(df: DataFrame, group_cols: list, score_col: str, label_col: str
 
 
 def score_ladder(df: DataFrame, group_cols: list, score_col: str, label_col: str,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Per (group, distinct score): counts, ascending running counts and group totals."""
     df, g = _grouped(df, group_cols)
     counts = class_counts(df, g, score_col, label_col)
@@ -102,7 +123,7 @@ def score_ladder(df: DataFrame, group_cols: list, score_col: str, label_col: str
 
 
 def exact_auc(df: DataFrame, group_cols: list, score_col: str, label_col: str,
-              out: str = "roc_auc", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              out: str = "roc_auc", buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Area under the ROC curve per group: share of (positive, negative) pairs ranked right.
 
     Ties count half. NULL when the group lacks a class.
@@ -118,7 +139,7 @@ def exact_auc(df: DataFrame, group_cols: list, score_col: str, label_col: str,
 
 
 def threshold_table(df: DataFrame, group_cols: list, score_col: str, label_col: str,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Per (group, distinct score t): true and false positives when scores >= t are positive."""
     ladder = score_ladder(df, group_cols, score_col, label_col, buckets)
     return ladder.select(
@@ -129,7 +150,7 @@ def threshold_table(df: DataFrame, group_cols: list, score_col: str, label_col:
 
 
 def exact_median(df: DataFrame, group_cols: list, value_col: str, out: str = "median",
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Exact median per group; the two middle values are averaged for an even count.
 
     NULL values are ignored; a group without values is absent.
@@ -161,3 +182,24 @@ def smallest_k(df: DataFrame, group_cols: list, value_col: str, k: int, out: str
     cand = vals.withColumn("_r", F.row_number().over(part)).filter(F.col("_r") <= k)
     res = cand.groupBy(*g).agg(F.slice(F.sort_array(F.collect_list(value_col)), 1, k).alias(out))
     return _ungrouped(res, group_cols)
+
+
+def auc_and_median(df: DataFrame, group_cols: list, score_col: str, label_col: str,
+                   auc_out: str = "roc_auc", median_out: str = "median",
+                   buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact AUC and exact median of the score per group, from one shared ladder of counts."""
+    df, g = _grouped(df.filter(F.col(score_col).isNotNull()), group_cols)
+    ladder = score_ladder(df, g, score_col, label_col, buckets)
+    n = F.col("P") + F.col("N")
+    cum = F.col("cum_pos") + F.col("cum_neg")
+    k1 = F.floor((n + 1) / 2)
+    k2 = F.floor(n / 2) + 1
+    agg = ladder.groupBy(*g).agg(
+        F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg"))).alias("_u"),
+        F.first("P").alias("P"), F.first("N").alias("N"),
+        F.min(F.when(cum >= k1, F.col(score_col))).alias("_m1"),
+        F.min(F.when(cum >= k2, F.col(score_col))).alias("_m2"))
+    out = agg.select(*g, F.when((F.col("P") > 0) & (F.col("N") > 0),
+                                F.col("_u") / (F.col("P") * F.col("N"))).alias(auc_out),
+                     ((F.col("_m1") + F.col("_m2")) / 2).alias(median_out))
+    return _ungrouped(out, group_cols)

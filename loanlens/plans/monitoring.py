@@ -11,6 +11,7 @@ from loanlens.operators import ledger as L
 from loanlens.operators import metrics as M
 from loanlens.operators import monitoring as MO
 from loanlens.operators import ranking as R
+from loanlens.operators.reuse import shared
 from loanlens.plans.sql_text import CURRENT_LEDGER, LABELS, LATEST_SCORES, PAIRS, with_ctes
 from loanlens.sources.tables import read_table
 
@@ -28,8 +29,9 @@ def _latest(spark, root):
 
 
 def matured_score_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Latest scores joined to their loans' labels (any snapshot date)."""
-    return M.scored_pairs(read_table(spark, root, "loan_scores"), _labels(spark, root))
+    """Latest scores joined to their loans' labels (any snapshot date), materialised once
+    because every monitoring table reads them several times."""
+    return shared(M.scored_pairs(read_table(spark, root, "loan_scores"), _labels(spark, root)))
 
 
 PAIRS_SQL = with_ctes(CURRENT_LEDGER, LABELS, LATEST_SCORES, PAIRS)
@@ -155,7 +157,7 @@ UNION ALL SELECT DISTINCT model_id, NULL, 1.0, 0.0 FROM pairs
 
 def score_summary(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of predicted probabilities per model and scoring month."""
-    latest = _latest(spark, root)
+    latest = shared(_latest(spark, root))
     keys = ["model_id", "inference_date"]
     stats = M.score_statistics(latest, keys)
     pos = latest.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
@@ -197,7 +199,8 @@ FROM grid g
 
 def score_psi_drift(spark: SparkSession, root: str, baseline: str = PSI_BASELINE) -> DataFrame:
     """PSI of each model's monthly scores against a baseline month, with a drift status."""
-    return M.psi_against_baseline(_latest(spark, root), "model_id", "inference_date", as_date(baseline))
+    return M.psi_against_baseline(shared(_latest(spark, root)), "model_id", "inference_date",
+                                  as_date(baseline))
 
 
 def psi_sql(src: str, base_filter: str, period: str) -> str:
@@ -287,7 +290,7 @@ SELECT model_id, loan_id, Customer_ID, prediction_proba, prediction_label, label
 def monitor_matured_predictions(spark: SparkSession, root: str,
                                 snapshot: str = DEFAULT_MONITOR_DATE) -> DataFrame:
     """Monitoring record per model for the labels that matured on `snapshot`."""
-    pairs = MO.matured_pairs(_labels(spark, root, snapshot), _latest(spark, root))
+    pairs = shared(MO.matured_pairs(_labels(spark, root, snapshot), _latest(spark, root)))
     return MO.monitoring_records(pairs)
 
 
@@ -315,7 +318,7 @@ def monitoring_history(spark: SparkSession, root: str, start: str = HISTORY_STAR
     labels = _labels(spark, root).filter(
         F.col("snapshot_date").between(to_date_lit(start), to_date_lit(end))
         & (F.dayofmonth("snapshot_date") == 1))
-    return MO.monitoring_records(MO.matured_pairs(labels, _latest(spark, root)))
+    return MO.monitoring_records(shared(MO.matured_pairs(labels, _latest(spark, root))))
 
 
 HISTORY_SQL = with_ctes(CURRENT_LEDGER, LABELS, LATEST_SCORES) + f"""
@@ -374,7 +377,7 @@ FROM history WHERE snapshot_date = (SELECT max(snapshot_date) FROM history)
 
 def metrics_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Monitored AUC and accuracy next to the training-time test and OOT values."""
-    history = monitoring_history(spark, root)
+    history = shared(monitoring_history(spark, root))
     registry = read_table(spark, root, "model_registry")
     splits = read_table(spark, root, "model_split_metrics")
     keys = ["model_id", "snapshot_date"]
@@ -414,7 +417,7 @@ LEFT JOIN model_split_metrics o ON o.model_id = l.model_id AND o.model_version =
 
 def snapshot_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts at the latest monitoring snapshot for models below fixed floors."""
-    history = monitoring_history(spark, root)
+    history = shared(monitoring_history(spark, root))
     latest_date = history.agg(F.max("snapshot_date").alias("snapshot_date"))
     at = history.join(F.broadcast(latest_date), "snapshot_date", "inner")
     return G.snapshot_alerts(at).select("model_id", "snapshot_date", "metric", "value", "limit")
@@ -429,7 +432,7 @@ UNION ALL SELECT model_id, snapshot_date, 'f1_score', f1_score, 0.60 FROM latest
 
 
 def _rated(spark, root, snapshot):
-    record = monitor_matured_predictions(spark, root, snapshot)
+    record = shared(monitor_matured_predictions(spark, root, snapshot))
     return record, G.evaluate_thresholds(record, read_table(spark, root, "model_registry"),
                                          read_table(spark, root, "model_split_metrics"),
                                          G.limits_table(spark))
@@ -503,8 +506,8 @@ def monitoring_report_strict(spark: SparkSession, root: str, expected_month: str
     """Whole-history report per model: metrics, 2x2 confusion matrix, score PSI and drift status."""
     ledger = read_table(spark, root, "loan_daily")
     truth = L.overdue_truth(ledger)
-    latest = _latest(spark, root)
-    pairs = latest.join(truth, "loan_id", "inner")
+    latest = shared(_latest(spark, root))
+    pairs = shared(latest.join(truth, "loan_id", "inner"))
     g = ["model_id"]
     c = M.confusion_counts(pairs, g).withColumns(M.threshold_metrics())
     auc = R.exact_auc(pairs, g, "prediction_proba", "label", out="roc_auc")
@@ -663,7 +666,7 @@ def monitoring_history_json(spark: SparkSession, root: str, out_root: str | None
     import os
     key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
     out_root = out_root or work_dir(spark, os.path.join("monitoring_json", key))
-    history = monitoring_history(spark, root).persist()
+    history = shared(monitoring_history(spark, root))
     decisions = decision_history(spark, root, history)
     kinds = {"monitoring": history, "decision": decisions}
     out = []
@@ -674,5 +677,4 @@ def monitoring_history_json(spark: SparkSession, root: str, out_root: str | None
         payload = F.to_json(F.struct(*[c for c in df.columns if c not in ("model_id", "snapshot_date")]))
         out.append(back.select(F.lit(kind).alias("record_type"), "model_id", "snapshot_date",
                                "source_file", payload.alias("payload")))
-    history.unpersist()
     return out[0].unionByName(out[1]).orderBy("snapshot_date", "record_type", "model_id")

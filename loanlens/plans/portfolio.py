@@ -176,3 +176,47 @@ SELECT m.snapshot_date, m.ledger_rows,
        (SELECT count(DISTINCT model_id) FROM loan_scores s WHERE s.inference_date = m.snapshot_date) AS models
 FROM months m
 """
+
+
+def vintage_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative 30+ and 90+ days-past-due rates by origination month and month on book."""
+    return L.vintage_curves(read_table(spark, root, "loan_daily"))
+
+
+_OBSERVED_SQL = with_ctes(CURRENT_LEDGER) + f"""
+, obs AS (SELECT loan_id, installment_num AS mob, date_trunc('month', start)::DATE AS cohort, snap, {dpd()} AS dpd
+          FROM (SELECT *, {parse_date('snapshot_date')} AS snap, {parse_date('loan_start_date')} AS start,
+                       {MISSED} AS missed FROM current_ledger WHERE {valid_id()})
+          WHERE snap IS NOT NULL AND start IS NOT NULL)
+"""
+
+VINTAGE_CURVES_SQL = _OBSERVED_SQL + """
+, per_loan AS (SELECT loan_id, min(cohort) AS cohort, min(mob) FILTER (WHERE dpd >= 30) AS first30,
+                      min(mob) FILTER (WHERE dpd >= 90) AS first90 FROM obs GROUP BY loan_id),
+grid AS (SELECT cohort, mob, count(DISTINCT loan_id) AS loans_observed FROM obs GROUP BY ALL)
+SELECT g.cohort AS origination_month, g.mob,
+       (SELECT count(*) FROM per_loan p WHERE p.cohort = g.cohort) AS cohort_loans, g.loans_observed,
+       (SELECT count(*) FROM per_loan p WHERE p.cohort = g.cohort AND p.first30 <= g.mob) AS ever_30dpd,
+       (SELECT count(*) FROM per_loan p WHERE p.cohort = g.cohort AND p.first90 <= g.mob) AS ever_90dpd,
+       (SELECT count(*) FROM per_loan p WHERE p.cohort = g.cohort AND p.first30 <= g.mob)
+         / (SELECT count(*) FROM per_loan p WHERE p.cohort = g.cohort) AS ever_30dpd_rate,
+       (SELECT count(*) FROM per_loan p WHERE p.cohort = g.cohort AND p.first90 <= g.mob)
+         / (SELECT count(*) FROM per_loan p WHERE p.cohort = g.cohort) AS ever_90dpd_rate
+FROM grid g
+"""
+
+
+def roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Transitions between days-past-due buckets from one instalment to the next, per month."""
+    return L.roll_rates(read_table(spark, root, "loan_daily"))
+
+
+ROLL_RATES_SQL = _OBSERVED_SQL + """
+, b AS (SELECT *, CASE WHEN dpd >= 90 THEN '90+' WHEN dpd >= 60 THEN '60-89' WHEN dpd >= 30 THEN '30-59'
+                       WHEN dpd >= 1 THEN '1-29' WHEN dpd >= 0 THEN 'current' END AS bucket FROM obs),
+p AS (SELECT snap, bucket, lag(mob) OVER (PARTITION BY loan_id ORDER BY mob) AS prev,
+             lag(bucket) OVER (PARTITION BY loan_id ORDER BY mob) AS from_bucket, mob FROM b),
+c AS (SELECT snap AS snapshot_date, from_bucket, bucket AS to_bucket, count(*) AS loans
+      FROM p WHERE prev = mob - 1 GROUP BY ALL)
+SELECT *, loans / sum(loans) OVER (PARTITION BY snapshot_date, from_bucket) AS share FROM c
+"""

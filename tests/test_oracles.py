@@ -139,3 +139,15 @@ SILVER_CASES = [
 def test_silver_job_matches_reference_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
+
+ADDED_CASES = [
+    (P.vintage_curves, P.VINTAGE_CURVES_SQL),
+    (P.roll_rates, P.ROLL_RATES_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", ADDED_CASES, ids=[c[0].__name__ for c in ADDED_CASES])
+def test_portfolio_view_matches_reference_sql(spark, dataset, job, sql):
+    root = data_root(dataset)
+    assert_same_rows(job(spark, root), duck_for(root).execute(sql))
