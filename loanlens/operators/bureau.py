@@ -81,10 +81,13 @@ def affordability_ratios(df: DataFrame) -> DataFrame:
     })
 
 
-def credit_capacity_features(df: DataFrame) -> DataFrame:
-    """Product count, guarded credit ratios and repayment features per bureau record."""
-    loans = clean_int("Num_of_Loan")
-    debt = clean_decimal("Outstanding_Debt")
+def credit_capacity_features(df: DataFrame, cleaned: bool = False) -> DataFrame:
+    """Product count, guarded credit ratios and repayment features per bureau record.
+
+    With `cleaned`, loan count and debt are already numeric (see `clean_numeric_audited`).
+    """
+    loans = F.col("Num_of_Loan") if cleaned else clean_int("Num_of_Loan")
+    debt = F.col("Outstanding_Debt") if cleaned else clean_decimal("Outstanding_Debt")
     salary = F.col("Monthly_Inhand_Salary")
     emi = F.greatest(F.col("Total_EMI_per_month"), F.lit(0.0))
     emi = F.when(F.col("Total_EMI_per_month").isNotNull(), emi)

@@ -57,12 +57,13 @@ def handle_invalid(df: DataFrame, column: str, valid: Column, policy: str, defau
     raise ValueError(f"unknown policy {policy!r}")
 
 
-def income_quarantine(df: DataFrame) -> DataFrame:
+def income_quarantine(df: DataFrame, cleaned: bool = False) -> DataFrame:
     """Tag each bureau row with its first failing hard bound (income, then salary).
 
     NULL values never fail. Adds `income`, `rule`, `quarantined` and `valid_income_soft`.
+    With `cleaned`, `Annual_Income` is already numeric.
     """
-    income = clean_decimal("Annual_Income")
+    income = F.col("Annual_Income") if cleaned else clean_decimal("Annual_Income")
     salary = F.col("Monthly_Inhand_Salary")
     rule = first_failing([
         ("Annual_Income", outside(income, *INCOME_HARD_BOUNDS)),

@@ -103,7 +103,7 @@ def silver_financials(fin: DataFrame, as_of, vocabulary) -> tuple[DataFrame, Dat
     id_ok = valid_customer_id("Customer_ID")
     parsed = parse_date_multi("snapshot_date")
     df = df.withColumn("snapshot_date", parsed)
-    df = Q.income_quarantine(df)
+    df = Q.income_quarantine(df, cleaned=True)
     date_ok = in_valid_window(F.col("snapshot_date"), as_of)
     rule = (F.when(~id_ok, F.lit("Customer_ID")).when(~date_ok, F.lit("snapshot_date"))
             .otherwise(F.col("rule")))
@@ -125,9 +125,8 @@ def silver_financials(fin: DataFrame, as_of, vocabulary) -> tuple[DataFrame, Dat
         "valid_type_of_loan": present("Type_of_Loan", ["Not Specified"]),
     }
     df = df.withColumns(flags)
-    df = B.credit_capacity_features(df.withColumn("Num_of_Loan", F.col("Num_of_Loan").cast("string")))
+    df = B.credit_capacity_features(df, cleaned=True)
     df = df.withColumns({
-        "Num_of_Loan": clean_int("Num_of_Loan"),
         "valid_num_fin_pdts": non_negative("Num_Fin_Pdts"),
         "valid_loans_per_credit_item": non_negative("Loans_per_Credit_Item"),
         "valid_debt_to_salary": non_negative("Debt_to_Salary"),
