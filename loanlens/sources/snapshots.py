@@ -77,3 +77,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def write_quarantine(rejected: DataFrame, store_root: str, table: str, run_date,
+                     rule_col: str = "rule") -> str:
+    """Store rejected rows under table, run date and rule; re-running replaces that run only.
+
+    The run's folder is overwritten as a whole (rows partitioned by rule inside it), so a
+    re-run never duplicates quarantined rows, even when the new run rejects nothing.
+    """
+    path = os.path.join(store_root, f"table={table}", f"run_date={run_date}")
+    rejected.write.mode("overwrite").partitionBy(rule_col).parquet(path)
+    return path
+
+
+def quarantine_counts(spark: SparkSession, store_root: str) -> DataFrame:
+    """Rejected rows per table, run date and rule."""
+    if not _exists(spark, store_root):
+        return spark.createDataFrame([], "table string, run_date date, rule string, rows long")
+    q = spark.read.parquet(store_root)
+    return q.groupBy("table", "run_date", "rule").agg(F.count(F.lit(1)).alias("rows"))

@@ -97,3 +97,16 @@ def test_landing_keeps_text_and_nulls_only_the_tokens(spark, tmp_out):
     rows = spark.read.parquet(os.path.join(tmp_out, "bronze", "people")).collect()
     got = sorted((r.Customer_ID, r.Age, r.Name) for r in rows)
     assert got == sorted([(" CUS_0xab", "34_", "  Ann "), ("CUS_0x1", None, None), ("cus_0x2", None, None)])
+
+
+def test_quarantine_store_replaces_a_run_and_keeps_others(spark, tmp_out):
+    from loanlens.operators import quality as Q
+    fin = read_table(spark, data_root("odd"), "customer_financials")
+    _, rejected = Q.split_quarantine(Q.income_quarantine(fin))
+    store = os.path.join(tmp_out, "quarantine")
+    SN.write_quarantine(rejected, store, "customer_financials", "2024-06-01")
+    SN.write_quarantine(rejected, store, "customer_financials", "2024-06-01")
+    SN.write_quarantine(rejected.limit(0), store, "customer_financials", "2024-07-01")
+    counts = {(r.rule, str(r.run_date)): r.rows for r in SN.quarantine_counts(spark, store).collect()}
+    want = {(r.rule, "2024-06-01"): r["count"] for r in rejected.groupBy("rule").count().collect()}
+    assert counts == want
