@@ -131,7 +131,12 @@ def _date_or_none(value):
 
 def latest_bundle(spark: SparkSession, store: str, model_id: str, on=None):
     """Load the newest registered bundle of a model (trained on or before `on`); error if none."""
-    reg = spark.read.parquet(os.path.join(store, "registry")).filter(F.col("model_id") == model_id)
+    registry = os.path.join(store, "registry")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(registry)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        raise LookupError(f"no model registry at {store}")
+    reg = spark.read.parquet(registry).filter(F.col("model_id") == model_id)
     if on is not None:
         reg = reg.filter(F.col("training_snapshot") <= F.lit(on).cast("date"))
     row = reg.orderBy(F.col("trained_at").desc()).first()

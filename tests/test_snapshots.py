@@ -110,3 +110,20 @@ def test_quarantine_store_replaces_a_run_and_keeps_others(spark, tmp_out):
     counts = {(r.rule, str(r.run_date)): r.rows for r in SN.quarantine_counts(spark, store).collect()}
     want = {(r.rule, "2024-06-01"): r["count"] for r in rejected.groupBy("rule").count().collect()}
     assert counts == want
+
+
+def test_backfill_scores_each_missing_pair_once(spark, tmp_out):
+    from loanlens.plans import models as MO
+    root = data_root("sf0.001")
+    pairs = spark.createDataFrame([("model_1", dt.date(2024, 6, 1)), ("model_1", dt.date(2024, 7, 1))],
+                                  "model_id string, inference_date date")
+    out = os.path.join(tmp_out, "predictions")
+    store = os.path.join(tmp_out, "store")
+    MO.backfill_scores(spark, root, pairs, out, store=store)
+    MO.backfill_scores(spark, root, pairs, out, store=store)
+    got = spark.read.parquet(out)
+    per_month = {str(r.inference_date): r["count"] for r in got.groupBy("inference_date").count().collect()}
+    apps = MO.FT.feature_store(spark, root)
+    for month in ("2024-06-01", "2024-07-01"):
+        want = apps.filter(F.col("feature_snapshot_date") == F.lit(month).cast("date")).count()
+        assert per_month.get(month, 0) == want
