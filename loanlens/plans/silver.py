@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from loanlens.functions.dates import add_months_py, as_date, parse_date_multi, t
 from loanlens.operators import bureau as B
 from loanlens.operators import catch_up as CU
 from loanlens.operators import silver as S
+from loanlens.operators.reuse import ensure_checkpoint_dir
 from loanlens.plans.sql_text import CURRENT_LEDGER, MISSED, dpd, parse_date, valid_id, with_ctes
 from loanlens.sources.tables import SOURCE_TABLES, read_table
 
@@ -25,13 +25,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     Only when no checkpoint folder is configured (a local session) is a fresh local one set.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="loanlens-")
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, name)
+    ensure_checkpoint_dir(spark.range(0))
+    return os.path.join(spark.sparkContext.getCheckpointDir(), name)
 
 
 def silver_ledger_snapshot(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:

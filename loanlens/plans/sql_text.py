@@ -1,4 +1,4 @@
-"""Building blocks for the DuckDB reference SQL that tests compare each job with.
+"""Building blocks for the DuckDB SQL that tests compare each job with.
 
 The SQL restates, independently of the Spark code, what a job returns. Tables are registered
 as views under their own names.

@@ -137,9 +137,10 @@ def logistic_design(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAP
                     label_lag: int = LABEL_LAG) -> DataFrame:
     """Labelled, split loans with the logistic model's raw inputs."""
     splits = temporal_split_assignment(spark, root, snapshot, label_lag)
-    spine = H.dated_spine(spark, root).select("loan_id", "loan_amt", "tenure")
-    look = H.clickstream_lookback_6m(spark, root)
-    return splits.join(spine, "loan_id", "left").join(look, "loan_id", "left")
+    spine = H.dated_spine(spark, root)
+    look = H.lookback_for(spark, root, spine.select("loan_id", "Customer_ID", "loan_start_date"))
+    return (splits.join(spine.select("loan_id", "loan_amt", "tenure"), "loan_id", "left")
+            .join(look, "loan_id", "left"))
 
 
 def fit_preprocessing(train: DataFrame, features: list) -> dict:

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL, on the odd-rows data set and at scale 0.01."""
+"""Each job against the DuckDB SQL that states its result, on the odd-rows data set and at scale 0.01."""
 
 import pytest
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, dataset, job, sql):
+def test_job_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
 
@@ -51,7 +51,7 @@ CLEANING_CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CLEANING_CASES, ids=[c[0].__name__ for c in CLEANING_CASES])
-def test_cleaning_job_matches_reference_sql(spark, dataset, job, sql):
+def test_cleaning_job_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
 
@@ -67,7 +67,7 @@ HISTORY_CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", HISTORY_CASES, ids=[c[0].__name__ for c in HISTORY_CASES])
-def test_history_job_matches_reference_sql(spark, dataset, job, sql):
+def test_history_job_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
 
@@ -102,7 +102,7 @@ MONITORING_CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", MONITORING_CASES, ids=[c[0].__name__ for c in MONITORING_CASES])
-def test_monitoring_job_matches_reference_sql(spark, dataset, job, sql):
+def test_monitoring_job_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
 
@@ -120,7 +120,7 @@ REGISTRY_CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", REGISTRY_CASES, ids=[c[0].__name__ for c in REGISTRY_CASES])
-def test_registry_job_matches_reference_sql(spark, dataset, job, sql):
+def test_registry_job_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
 
@@ -136,7 +136,7 @@ SILVER_CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", SILVER_CASES, ids=[c[0].__name__ for c in SILVER_CASES])
-def test_silver_job_matches_reference_sql(spark, dataset, job, sql):
+def test_silver_job_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
 
@@ -148,6 +148,6 @@ ADDED_CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", ADDED_CASES, ids=[c[0].__name__ for c in ADDED_CASES])
-def test_portfolio_view_matches_reference_sql(spark, dataset, job, sql):
+def test_portfolio_view_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))

@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_training_job_matches_reference_sql(spark, dataset, job, sql):
+def test_training_job_matches_its_sql(spark, dataset, job, sql):
     root = data_root(dataset)
     assert_same_rows(job(spark, root), duck_for(root).execute(sql))
 
@@ -53,7 +53,7 @@ def test_stratified_split_counts_and_independence_from_partitioning(spark):
 
 
 def _newton_logistic(X, y, w, C, iters=100):
-    """Reference solver: minimise 0.5|beta|^2 + C sum w_i logloss_i, intercept unpenalised."""
+    """Independent solver: minimise 0.5|beta|^2 + C sum w_i logloss_i, intercept unpenalised."""
     Xb = np.hstack([X, np.ones((X.shape[0], 1))])
     beta = np.zeros(Xb.shape[1])
     reg = np.eye(Xb.shape[1]) / C
