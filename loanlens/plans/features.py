@@ -42,20 +42,13 @@ STRICT_MEDIAN_COLUMNS = ["Age", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "N
                          "Delay_from_due_date", "Num_of_Loan"]
 
 
-def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                  vocabulary=None, spine: DataFrame | None = None) -> DataFrame:
-    """Point-in-time features per loan application (one snapshot per application month).
+def customer_versions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                      vocabulary=None) -> tuple[DataFrame, DataFrame, list]:
+    """Validated, dated attribute and bureau versions that applications are joined to.
 
-    Spine: current instalment-0 rows with a valid id and a parseable start date. Each spine row
-    gets the latest validated attribute and bureau versions dated on or before its start, the
-    six-month clickstream means, occupation and category encodings, loan-type indicators for
-    a frozen vocabulary, and `feature_snapshot_date`. Many snapshots are built in one job.
+    Returns (attributes, bureau, loan-type indicator columns). Streams build these once and
+    reuse them for every micro-batch.
     """
-    if spine is None:
-        spine = L.application_spine(read_table(spark, root, "loan_daily"))
-    spine = (spine
-             .filter(F.col("loan_start_date").isNotNull() & F.col("Customer_ID").rlike(r"^CUS_0x[0-9A-Fa-f]+$"))
-             .select("loan_id", "Customer_ID", "loan_start_date", "loan_amt", "tenure"))
     attrs = S.silver_attributes(read_table(spark, root, "customer_attributes"), as_of).filter(
         F.col("valid_customer_id") & F.col("valid_snapshot_date"))
     attrs = attrs.select("Customer_ID", F.col("snapshot_date").alias("version_date"),
@@ -67,6 +60,26 @@ def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     loan_flags = [B.feature_name(t) for t in vocab] + ["has_any_loan"]
     fin = fin.select("Customer_ID", F.col("snapshot_date").alias("fin_date"),
                      *BUREAU_VALUES, *loan_flags)
+    return attrs, fin, loan_flags
+
+
+def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                  vocabulary=None, spine: DataFrame | None = None, versions=None) -> DataFrame:
+    """Point-in-time features per loan application (one snapshot per application month).
+
+    Spine: current instalment-0 rows with a valid id and a parseable start date. Each spine row
+    gets the latest validated attribute and bureau versions dated on or before its start, the
+    six-month clickstream means, occupation and category encodings, loan-type indicators for
+    a frozen vocabulary, and `feature_snapshot_date`. Many snapshots are built in one job.
+    `spine` replaces the ledger's application rows (for instance one micro-batch of them) and
+    `versions` the result of `customer_versions`.
+    """
+    if spine is None:
+        spine = L.application_spine(read_table(spark, root, "loan_daily"))
+    spine = (spine
+             .filter(F.col("loan_start_date").isNotNull() & F.col("Customer_ID").rlike(r"^CUS_0x[0-9A-Fa-f]+$"))
+             .select("loan_id", "Customer_ID", "loan_start_date", "loan_amt", "tenure"))
+    attrs, fin, loan_flags = versions or customer_versions(spark, root, as_of, vocabulary)
     out = T.asof_latest(spine, attrs, "loan_start_date", "version_date",
                         ["Age", "valid_age", "valid_ssn", "Occupation", "is_PMET"])
     out = out.drop("version_date")
