@@ -18,10 +18,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from loanlens.operators import ranking as R
 
 FEATURES_COL = "_features"
+# Rows per partition of a persisted training input.
+ROWS_PER_PARTITION = 500_000
 MODEL_CLASSES = {
     "logistic": LogisticRegressionModel,
     "random_forest": RandomForestClassificationModel,
@@ -46,7 +49,7 @@ def with_weights(df: DataFrame, label: str, weights: DataFrame, out: str = "_wei
 
 
 def fit_logistic(train: DataFrame, features: list, label: str, weight: str | None,
-                 C: float = 1.0, max_iter: int = 1000):
+                 C: float = 1.0, max_iter: int = 1000, tol: float = 1e-12):
     """L2 logistic regression minimising 0.5 |w|^2 + C * sum_i weight_i * logloss_i.
 
     Spark scales the data term by 1 / sum(weights), so regParam = 1 / (C * sum(weights)); the
@@ -55,10 +58,29 @@ def fit_logistic(train: DataFrame, features: list, label: str, weight: str | Non
     total = train.agg(F.sum(F.col(weight)) if weight else F.count(F.lit(1))).first()[0]
     lr = LogisticRegression(featuresCol=FEATURES_COL, labelCol=label, maxIter=max_iter,
                             regParam=1.0 / (C * float(total)), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, tol=1e-12)
+                            standardization=False, fitIntercept=True, tol=tol)
     if weight:
         lr = lr.setWeightCol(weight)
-    return lr.fit(assemble(train, features).withColumn(label, F.col(label).cast("double")))
+    return _fit_persisted(lr, assemble(train, features).withColumn(label, F.col(label).cast("double")))
+
+
+def _fit_persisted(estimator, data: DataFrame):
+    """Fit on a persisted copy of the assembled input, sized to its rows.
+
+    Iterative fits run one or more jobs per iteration over the input, so it is persisted
+    (iterations read it instead of recomputing the joins that built it) and held in about one
+    partition per `ROWS_PER_PARTITION` rows: large inputs keep their parallelism, small ones
+    stop paying per-task overhead on every iteration. The copy is released afterwards.
+    """
+    rows = data.count()
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    if wanted < data.rdd.getNumPartitions():
+        data = data.coalesce(wanted)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_forest(train: DataFrame, features: list, label: str, weight: str | None,
@@ -67,7 +89,7 @@ def fit_forest(train: DataFrame, features: list, label: str, weight: str | None,
                                 maxDepth=depth, seed=seed)
     if weight:
         rf = rf.setWeightCol(weight)
-    return rf.fit(assemble(train, features).withColumn(label, F.col(label).cast("double")))
+    return _fit_persisted(rf, assemble(train, features).withColumn(label, F.col(label).cast("double")))
 
 
 def fit_boosted(train: DataFrame, features: list, label: str, rounds: int = 100, depth: int = 3,
@@ -75,7 +97,7 @@ def fit_boosted(train: DataFrame, features: list, label: str, rounds: int = 100,
     gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol=label, maxIter=rounds, maxDepth=depth,
                         stepSize=rate, minInstancesPerNode=min_leaf, subsamplingRate=subsample,
                         seed=seed)
-    return gbt.fit(assemble(train, features).withColumn(label, F.col(label).cast("double")))
+    return _fit_persisted(gbt, assemble(train, features).withColumn(label, F.col(label).cast("double")))
 
 
 def score(model, df: DataFrame, features: list, threshold: float = 0.5) -> DataFrame:
