@@ -139,11 +139,14 @@ def pr_points(df: DataFrame, group_cols: list, score="prediction_proba", label="
 
 
 def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int, first: int = 1) -> Column:
-    """Equal-width bin over [lo, hi], last bin closed; values outside go to the outer bins."""
-    raw = F.floor(F.try_divide((value - lo) * bins, hi - lo)).cast("int")
+    """Equal-width bin over [lo, hi], last bin closed; values outside go to the outer bins.
+
+    The bin index is clamped before it is narrowed to int, so extreme values cannot overflow.
+    """
+    raw = F.floor(F.try_divide((value - lo) * bins, hi - lo))
     idx = F.when(hi > lo, F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))) \
         .otherwise(F.when(value > hi, F.lit(bins - 1)).otherwise(F.lit(0)))
-    return idx + first
+    return idx.cast("int") + first
 
 
 def score_histogram(df: DataFrame, group_cols: list, by: str, bins: int = 30,

@@ -160,3 +160,29 @@ def strict_modelling_table(spark: SparkSession, root: str) -> DataFrame:
 def gold_features_strict(spark: SparkSession, root: str) -> DataFrame:
     """Full-refresh modelling table with fifteen features."""
     return strict_modelling_table(spark, root)
+
+
+def feature_psi(spark: SparkSession, root: str, snapshot: str = DEFAULT_CUTOFF,
+                label_lag: int = 6) -> DataFrame:
+    """Population stability of every numeric model input, per application month, against the
+    training window of `snapshot` (ten equal-width bins over the training range).
+
+    Inputs are unpivoted to (feature, value) rows, so one job covers every feature and month;
+    NULL values are left out of the shares.
+    """
+    from loanlens.operators import metrics as M
+    from loanlens.operators import modeling as MD
+    fs = feature_store(spark, root)
+    cols = numeric_features(fs)
+    lo, hi = MD.relative_windows(snapshot, label_lag)["train"]
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                      for c in cols])
+    long = fs.select(F.trunc("feature_snapshot_date", "month").alias("month"), F.inline(pairs)) \
+        .filter(F.col("value").isNotNull())
+    baseline = long.filter(F.col("month").between(to_date_lit(lo), to_date_lit(hi))) \
+        .withColumn("period", F.lit("baseline"))
+    months = long.withColumn("period", F.date_format("month", "yyyy-MM-dd"))
+    tagged = baseline.unionByName(months).select("feature", "period", F.col("value").alias("prediction_proba"))
+    psi = M.psi_against_baseline(tagged, "feature", "period", "baseline")
+    return psi.filter(F.col("period") != "baseline").select(
+        "feature", F.to_date("period").alias("month"), "psi", "drift_status")

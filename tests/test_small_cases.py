@@ -153,3 +153,9 @@ def test_governance_actions(spark):
 def test_backfill_months_and_windows():
     months = [D.add_months_py("2024-12-01", -k) for k in range(7, -1, -1)]
     assert months[0] == dt.date(2024, 5, 1) and months[-1] == dt.date(2024, 12, 1)
+
+
+def test_equal_width_bins_clamp_extreme_values(spark):
+    df = spark.createDataFrame([(-3.3e26,), (0.0,), (0.55,), (1.0,), (1e30,)], "v double")
+    got = [r[0] for r in df.select(M.equal_width_bin(F.col("v"), F.lit(0.0), F.lit(1.0), 10)).collect()]
+    assert got == [1, 1, 6, 10, 10]
