@@ -51,8 +51,8 @@ def duration_months(c, singular: bool = True, null_as_zero: bool = False) -> Col
     else:
         years = F.regexp_extract(c, r"(\d+)\s+Years\b", 1)
         months = F.regexp_extract(c, r"(\d+)\s+Months\b", 1)
-    total = (F.coalesce(years.try_cast("int"), F.lit(0)) * 12
-             + F.coalesce(months.try_cast("int"), F.lit(0)))
+    total = F.try_add(F.try_multiply(F.coalesce(years.try_cast("int"), F.lit(0)), F.lit(12)),
+                      F.coalesce(months.try_cast("int"), F.lit(0)))
     if null_as_zero:
         return F.when(c.isNull(), F.lit(0)).otherwise(total)
     return F.when(c.isNotNull(), total)

@@ -159,3 +159,9 @@ def test_equal_width_bins_clamp_extreme_values(spark):
     df = spark.createDataFrame([(-3.3e26,), (0.0,), (0.55,), (1.0,), (1e30,)], "v double")
     got = [r[0] for r in df.select(M.equal_width_bin(F.col("v"), F.lit(0.0), F.lit(1.0), 10)).collect()]
     assert got == [1, 1, 6, 10, 10]
+
+
+def test_duration_overflow_gives_null(spark):
+    # Made-up junk duration for the test: a year count whose month total exceeds int range.
+    got = _col(spark, ["999999999 Years and 1 Month", "2 Years"], lambda c: X.duration_months(c, singular=True))
+    assert got == [None, 24]
