@@ -46,11 +46,11 @@ def duration_months(c, singular: bool = True, null_as_zero: bool = False) -> Col
     """
     c = _col(c)
     if singular:
-        years = F.regexp_extract(c, r"(\d+)\s+Years?\b", 1)
-        months = F.regexp_extract(c, r"(\d+)\s+Months?\b", 1)
+        years = F.regexp_extract(c, r"(\d+)\s+Years?", 1)
+        months = F.regexp_extract(c, r"(\d+)\s+Months?", 1)
     else:
-        years = F.regexp_extract(c, r"(\d+)\s+Years\b", 1)
-        months = F.regexp_extract(c, r"(\d+)\s+Months\b", 1)
+        years = F.regexp_extract(c, r"(\d+)\s+Years", 1)
+        months = F.regexp_extract(c, r"(\d+)\s+Months", 1)
     total = F.try_add(F.try_multiply(F.coalesce(years.try_cast("int"), F.lit(0)), F.lit(12)),
                       F.coalesce(months.try_cast("int"), F.lit(0)))
     if null_as_zero:
