@@ -133,7 +133,13 @@ def month_starts(first, last) -> list:
 
 
 def monthly_snapshot_catch_up(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Publish silver-ledger and label partitions for every month, resuming after a stop."""
-    out_root = out_root or work_dir(spark, "monthly_snapshots")
+    """Publish silver-ledger and label partitions for every month, resuming after a stop.
+
+    Without `out_root`, the tables go to a folder of this data set under the checkpoint folder.
+    """
+    if out_root is None:
+        import hashlib
+        key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+        out_root = work_dir(spark, os.path.join("monthly_snapshots", key))
     return CU.monthly_catch_up(spark, read_table(spark, root, "loan_daily"), out_root,
                                month_starts(CATCH_UP_FIRST, CATCH_UP_LAST))
