@@ -127,3 +127,16 @@ def test_backfill_scores_each_missing_pair_once(spark, tmp_out):
     for month in ("2024-06-01", "2024-07-01"):
         want = apps.filter(F.col("feature_snapshot_date") == F.lit(month).cast("date")).count()
         assert per_month.get(month, 0) == want
+
+
+def test_inferred_csv_and_table_check(spark, tmp_out):
+    from loanlens.sources.landing import read_csv_inferred
+    from loanlens.sources.profile import table_check
+    # Made-up extract for the test.
+    path = os.path.join(tmp_out, "typed.csv")
+    with open(path, "w") as fh:
+        fh.write("loan_id,tenure,loan_amt\nL1,6,100.5\nL2,12,\n")
+    df = read_csv_inferred(spark, path)
+    assert dict(df.dtypes) == {"loan_id": "string", "tenure": "int", "loan_amt": "double"}
+    report = table_check(df, required=["loan_id", "snapshot_date"], sample_rows=1)
+    assert report["rows"] == 2 and report["missing"] == ["snapshot_date"] and len(report["sample"]) == 1
