@@ -20,3 +20,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one Parquet table; Catalyst prunes columns and pushes filters into this scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace a whole Parquet table (every partition of it) with the rows of `df`."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a Parquet table written by `write_table`."""
+    return spark.read.parquet(path)

@@ -140,3 +140,14 @@ def test_inferred_csv_and_table_check(spark, tmp_out):
     assert dict(df.dtypes) == {"loan_id": "string", "tenure": "int", "loan_amt": "double"}
     report = table_check(df, required=["loan_id", "snapshot_date"], sample_rows=1)
     assert report["rows"] == 2 and report["missing"] == ["snapshot_date"] and len(report["sample"]) == 1
+
+
+def test_parquet_table_round_trip_and_overwrite(spark, tmp_out):
+    from loanlens.sources.tables import read_parquet, write_table
+    ledger = read_table(spark, data_root("odd"), "loan_daily")
+    path = os.path.join(tmp_out, "ledger")
+    write_table(ledger, path)
+    write_table(ledger, path)
+    back = read_parquet(spark, path)
+    assert back.schema == ledger.schema
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, ledger.collect()), key=repr)
