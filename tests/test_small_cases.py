@@ -165,3 +165,20 @@ def test_duration_overflow_gives_null(spark):
     # Made-up junk duration for the test: a year count whose month total exceeds int range.
     got = _col(spark, ["999999999 Years and 1 Month", "2 Years"], lambda c: X.duration_months(c, singular=True))
     assert got == [None, 24]
+
+
+def test_invalid_value_policies(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, -1.0), (3, None)], "id int, amt double")
+    valid = F.col("amt") >= 0
+    kept, rejected = Q.handle_invalid(df, "amt", valid, "quarantine")
+    assert sorted(r.id for r in kept.collect()) == [1] and sorted(r.id for r in rejected.collect()) == [2, 3]
+    flagged, none = Q.handle_invalid(df, "amt", valid, "flag")
+    assert none is None and [r.valid_amt for r in flagged.orderBy("id").collect()] == [True, False, False]
+    defaulted, _ = Q.handle_invalid(df, "amt", valid, "default", 0.0)
+    assert [r.amt for r in defaulted.orderBy("id").collect()] == [5.0, 0.0, 0.0]
+    nulled, _ = Q.handle_invalid(df, "amt", valid, "null")
+    assert [r.amt for r in nulled.orderBy("id").collect()] == [5.0, None, None]
+    dropped, gone = Q.handle_invalid(df, "amt", valid, "drop")
+    assert dropped.count() + gone.count() == df.count()
+    unchanged, _ = Q.handle_invalid(df, "amt", valid, "default")
+    assert [r.amt for r in unchanged.orderBy("id").collect()] == [5.0, -1.0, None]
