@@ -4,36 +4,50 @@ When one DataFrame feeds several aggregates, each branch prunes different column
 cannot reuse the shuffles below it and recomputes the whole lineage per branch. `shared`
 writes the rows once, as Parquet, to a new folder under the session's checkpoint folder
 (reliable shared storage, so a lost executor does not force a recomputation) and returns a
-DataFrame reading them back. One job writes them; an RDD checkpoint would compute them twice.
+DataFrame reading them back. The folders are removed when the Python process ends.
 """
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
+_written: list[tuple[SparkSession, str]] = []
 
-def ensure_checkpoint_dir(df: DataFrame) -> None:
-    """Use `spark.checkpoint.dir`; only a local session without one gets a fresh folder."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return
-    configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="loanlens-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use `spark.checkpoint.dir`; where it is unset, a folder in the session's warehouse.
+
+    Both are storage that every executor reaches, on a laptop as on a cluster.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                            or os.path.join(warehouse, "loanlens-checkpoints"))
 
 
 def shared(df: DataFrame) -> DataFrame:
     """Materialise `df` once so later branches read it instead of recomputing its lineage."""
-    ensure_checkpoint_dir(df)
-    base = df.sparkSession.sparkContext.getCheckpointDir()
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    base = spark.sparkContext.getCheckpointDir()
     path = os.path.join(base, "loanlens-shared", uuid.uuid4().hex)
+    _written.append((spark, path))
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@atexit.register
+def _remove_written() -> None:
+    """Delete the folders that `shared` made in this process."""
+    for spark, path in _written:
+        with contextlib.suppress(Py4JError, OSError):
+            jvm = spark._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)

@@ -25,7 +25,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     Only when no checkpoint folder is configured (a local session) is a fresh local one set.
     """
-    ensure_checkpoint_dir(spark.range(0))
+    ensure_checkpoint_dir(spark)
     return os.path.join(spark.sparkContext.getCheckpointDir(), name)
 
 
