@@ -93,6 +93,29 @@ def hypergeometric(marked: Column, population: Column, drawn: Column, key: Colum
     return _let(F.struct(low.alias("low"), high.alias("high"), peak.alias("peak"), reach.alias("reach")), draw)
 
 
+def _halve(nodes: DataFrame, seed: int) -> DataFrame:
+    """The two halves of every node, each with half the node's blocks, drawn source by source."""
+    def deal(state: Column, source: Column) -> Column:
+        def put(taken: Column) -> Column:
+            half = F.struct(source["rank"].alias("rank"), taken.alias("left"), (source["count"] - taken).alias("right"))
+            return F.struct((state["population"] - source["count"]).alias("population"),
+                            (state["drawn"] - taken).alias("drawn"), F.concat(state["halves"], F.array(half)).alias("halves"))
+        key = F.xxhash64(F.lit(seed), F.col("shard"), source["rank"])
+        return _let(hypergeometric(source["count"], state["population"], state["drawn"], key), put)
+
+    def side(name: str) -> Column:
+        counts = F.transform("halves", lambda h: F.struct(h["rank"].alias("rank"), h[name].alias("count")))
+        return F.filter(counts, lambda s: s["count"] > 0).alias("sources")
+
+    total = F.aggregate("sources", F.lit(0).cast("long"), lambda a, s: a + s["count"])
+    empty = F.array().cast("array<struct<rank:long,left:long,right:long>>")
+    start = F.struct(F.col("total").alias("population"), F.floor(F.col("total") / 2).alias("drawn"), empty.alias("halves"))
+    split = nodes.withColumn("total", total).select("shard", F.aggregate("sources", start, deal)["halves"].alias("halves"))
+    children = F.array(F.struct((F.col("shard") * 2).alias("shard"), side("left")),
+                       F.struct((F.col("shard") * 2 + 1).alias("shard"), side("right")))
+    return split.select(F.explode(children).alias("node")).select("node.*")
+
+
 def deal_blocks(counts: DataFrame, levels: int, seed: int) -> DataFrame:
     """Blocks of every source (`rank`, `blocks`) for each of `2 ** levels` shards: `rank`, `shard`, `count`.
 
@@ -100,26 +123,8 @@ def deal_blocks(counts: DataFrame, levels: int, seed: int) -> DataFrame:
     """
     item = F.struct(F.col("rank").cast("long").alias("rank"), F.col("blocks").cast("long").alias("count"))
     nodes = counts.agg(F.array_sort(F.collect_list(item)).alias("sources")).select(F.lit(0).cast("long").alias("shard"), "sources")
-    total = lambda array: F.aggregate(array, F.lit(0).cast("long"), lambda a, s: a + s["count"])
     for level in range(levels):
-        def deal(state: Column, source: Column, level=level) -> Column:
-            key = F.xxhash64(F.lit(seed), F.lit(level), F.col("shard"), source["rank"])
-
-            def put(taken: Column) -> Column:
-                half = F.struct(source["rank"].alias("rank"), taken.alias("left"), (source["count"] - taken).alias("right"))
-                return F.struct((state["population"] - source["count"]).alias("population"),
-                                (state["drawn"] - taken).alias("drawn"), F.concat(state["halves"], F.array(half)).alias("halves"))
-            return _let(hypergeometric(source["count"], state["population"], state["drawn"], key), put)
-
-        empty = F.array().cast("array<struct<rank:long,left:long,right:long>>")
-        start = F.struct(F.col("total").alias("population"), F.floor(F.col("total") / 2).alias("drawn"), empty.alias("halves"))
-        split = (nodes.withColumn("total", total(F.col("sources")))
-                 .select("shard", F.aggregate("sources", start, deal)["halves"].alias("halves")))
-        side = lambda name: F.filter(F.transform("halves", lambda h: F.struct(h["rank"].alias("rank"), h[name].alias("count"))),
-                                     lambda s: s["count"] > 0)
-        children = F.array(F.struct((F.col("shard") * 2).alias("shard"), side("left").alias("sources")),
-                           F.struct((F.col("shard") * 2 + 1).alias("shard"), side("right").alias("sources")))
-        nodes = split.select(F.explode(children).alias("node")).select("node.*")
+        nodes = _halve(nodes, seed + level)
     return nodes.select("shard", F.explode("sources").alias("s")).select("s.rank", "shard", "s.count")
 
 

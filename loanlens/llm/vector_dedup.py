@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
@@ -68,6 +68,11 @@ def link_group(home: pd.DataFrame, visitors: pd.DataFrame, limit: float, recall:
                       pd.DataFrame({"id": nodes[moved], "links": 0, "root": nodes[root[moved]]})])
 
 
+def _extend(regions: Column, sides: Column) -> Column:
+    """Region numbers with one more binary digit, each of `sides` in turn."""
+    return F.flatten(F.transform(regions, lambda region: F.transform(sides, lambda side: region * 2 + side)))
+
+
 def near_duplicate_vectors(vectors: DataFrame, limit: float = 0.98, recall: float = 0.9999,
                            region_rows: int = 4096, seed: int = 9) -> DataFrame:
     """Links and group of every vector: `vec_id`, `n_links`, `component_id`, `kept`.
@@ -112,7 +117,7 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = 0.98, recall: floa
         gap = F.when(F.col("cuts") > cut, F.col("lines")[cut] - F.col("middles")[cut]).otherwise(F.lit(float("-inf")))
         sides = F.when(gap < -reach, F.array(F.lit(0))).when(gap > reach, F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(1)))
         home = home * 2 + (gap > 0).cast("long")
-        regions = F.flatten(F.transform(regions, lambda r, s=sides: F.transform(s, lambda side: r * 2 + side)))
+        regions = _extend(regions, sides)
     visits = (placed.join(groups, ["label", "width"]).withColumn("home", home).withColumn("region", F.explode(regions))
               .select("label", "width", "id", "copies", "unit", "lines", "region", (F.col("home") == F.col("region")).alias("own")))
     sizes = visits.groupBy("label", "width", "region").agg(F.ceil(F.count("*") / (2 * region_rows)).alias("blocks"))
