@@ -25,7 +25,7 @@ MARKER_SCHEMA = "snapshot_date date"
 def completed_months(spark: SparkSession, out_root: str) -> set:
     """Months marked complete; the marker table holds one tiny row per published month."""
     markers = os.path.join(out_root, "_complete")
-    if not SN._exists(spark, markers):
+    if not SN.path_exists(spark, markers):
         return set()
     return {r.snapshot_date for r in spark.read.schema(MARKER_SCHEMA).parquet(markers)
             .distinct().collect()}
@@ -68,7 +68,7 @@ def month_report(spark: SparkSession, out_root: str, months: list) -> DataFrame:
     parts = []
     for table in ("silver_ledger", "label_store"):
         path = os.path.join(out_root, table)
-        if SN._exists(spark, path):
+        if SN.path_exists(spark, path):
             df = spark.read.option("basePath", path).parquet(path)
             df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
         else:

@@ -23,8 +23,6 @@ from pyspark.storagelevel import StorageLevel
 from loanlens.operators import ranking as R
 
 FEATURES_COL = "_features"
-# Rows per partition of a persisted training input.
-ROWS_PER_PARTITION = 500_000
 MODEL_CLASSES = {
     "logistic": LogisticRegressionModel,
     "random_forest": RandomForestClassificationModel,
@@ -65,18 +63,16 @@ def fit_logistic(train: DataFrame, features: list, label: str, weight: str | Non
 
 
 def _fit_persisted(estimator, data: DataFrame):
-    """Fit on a persisted copy of the assembled input, sized to its rows.
+    """Fit on a persisted copy of the assembled input.
 
     Iterative fits run one or more jobs per iteration over the input, so it is persisted
-    (iterations read it instead of recomputing the joins that built it) and held in about one
-    partition per `ROWS_PER_PARTITION` rows: large inputs keep their parallelism, small ones
-    stop paying per-task overhead on every iteration. The copy is released afterwards.
+    (iterations read it instead of recomputing the joins that built it). Rows are dealt and sorted
+    by a hash of their values, so a seeded fit does not depend on how the input was partitioned,
+    and adaptive execution sizes the partitions. The copy is released afterwards.
     """
-    rows = data.count()
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    if wanted < data.rdd.getNumPartitions():
-        data = data.coalesce(wanted)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    key = F.xxhash64(*[c for c in data.columns if c != FEATURES_COL])
+    data = (data.withColumn("_key", key).repartition("_key").sortWithinPartitions("_key").drop("_key")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return estimator.fit(data)
     finally:

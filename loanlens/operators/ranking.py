@@ -6,14 +6,12 @@ the group in one task, and a group may hold a third of all rows. Instead:
 
 1. observations collapse to counts per (group, distinct value), with partial aggregation
    before the shuffle;
-2. the distinct values of each group are cut into value buckets at approximate quantiles, and
-   running totals are computed per (group, bucket) in parallel;
-3. per-bucket totals (at most `buckets` rows per group) give each bucket its offset, which is
-   joined back.
+2. the distinct values are range-partitioned, and running totals are computed per range in
+   parallel;
+3. per-range totals (one row per group and range) give each range its offset, which is joined
+   back.
 
-The bucket count follows the data: a group small enough for one task is ordered directly.
-
-Only step 3 orders a whole group, and it sees one row per bucket, never data rows.
+Only step 3 orders a whole group, and it sees one row per range, never data rows.
 """
 
 from __future__ import annotations
@@ -24,11 +22,6 @@ from pyspark.sql import functions as F
 from loanlens.operators.reuse import shared
 
 DEFAULT_BUCKETS = None
-# Target number of distinct values per bucket when the bucket count is chosen from the data.
-VALUES_PER_BUCKET = 200_000
-# Upper bound on buckets: the bucket search is a balanced comparison tree compiled into the
-# generated code, and deeper trees stop compiling.
-MAX_BUCKETS = 256
 _ALL = "_all_rows"
 
 
@@ -43,64 +36,32 @@ def _ungrouped(df: DataFrame, group_cols):
     return df if group_cols else df.drop(_ALL)
 
 
-def _edge_search(value, edges, lo: int, hi: int):
-    """Number of `edges[lo:hi]` (sorted, 1-based positions) strictly below `value`.
-
-    A balanced tree of comparisons, built once per plan, so the search stays in generated
-    code instead of an interpreted higher-order function.
-    """
-    if lo >= hi:
-        return F.lit(lo - 1)
-    mid = (lo + hi) // 2
-    return F.when(value > F.element_at(edges, mid), _edge_search(value, edges, mid + 1, hi)) \
-        .otherwise(_edge_search(value, edges, lo, mid))
-
-
-def choose_buckets(counts: DataFrame, group_cols: list) -> int:
-    """Buckets for the largest group: one per `VALUES_PER_BUCKET` distinct values, at most 256."""
-    largest = counts.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    return max(1, min(MAX_BUCKETS, -(-largest // VALUES_PER_BUCKET)))
-
-
 def running_totals(counts: DataFrame, group_cols: list, value_col: str, sum_cols: list,
                    buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add `cum_<c>`: the sum of `c` over rows of the group with value <= this row's value.
 
-    `counts` must hold one row per (group, value); the value must not be NULL. Bucket edges are
-    approximate quantiles of the group's distinct values, so buckets stay balanced whatever
-    the distribution (heavy tails, clusters); exactness never depends on the edges. Without an
-    explicit bucket count, the distinct values are materialised once and the count is chosen
-    from the largest group, so small groups skip the bucketing altogether.
+    `counts` must hold one row per (group, value); the value must not be NULL. Rows are dealt to
+    value ranges of similar size, `buckets` of them or as many as the session's shuffle
+    partitions, and stored with their range number, since a range partitioning is sampled anew
+    each time it is computed.
     """
     if not group_cols:
         counts, g = _grouped(counts, group_cols)
         return _ungrouped(running_totals(counts, g, value_col, sum_cols, buckets), group_cols)
     g = list(group_cols)
-    if buckets is None:
-        counts = shared(counts)
-        buckets = choose_buckets(counts, g)
-    buckets = max(1, min(buckets, MAX_BUCKETS))
-    if buckets == 1:
-        w = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding,
-                                                                  Window.currentRow)
-        return counts.select(*counts.columns, *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols])
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*g).agg(
-        F.percentile_approx(F.col(value_col), probs, 10 * buckets).alias("_edges"))
-    b = counts.join(edges, g, "inner").withColumn(
-        "_bucket", _edge_search(F.col(value_col), F.col("_edges"), 1, buckets)).drop("_edges")
-
-    in_bucket = Window.partitionBy(*g, "_bucket").orderBy(value_col).rowsBetween(
+    order = [*g, value_col]
+    ranged = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    ranged = shared(ranged.withColumn("_range", F.spark_partition_id()))
+    in_range = Window.partitionBy(*g, "_range").orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumns({f"_in_{c}": F.sum(c).over(in_bucket) for c in sum_cols})
-
-    totals = b.groupBy(*g, "_bucket").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(*g, "_bucket", *[
-        F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
-        for c in sum_cols])
-    out = b.join(offsets, [*g, "_bucket"], "inner")
+    before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*g, "_range").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    offsets = totals.select(*[F.col(c).alias(f"_g_{c}") for c in g], F.col("_range").alias("_r"), *[
+        F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
+    same = F.col("_range") == F.col("_r")
+    for c in g:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    out = ranged.withColumns({f"_in_{c}": F.sum(c).over(in_range) for c in sum_cols}).join(offsets, same)
     return out.select(*counts.columns, *[
         (F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
@@ -132,10 +93,10 @@ def exact_auc(df: DataFrame, group_cols: list, score_col: str, label_col: str,
     ladder = score_ladder(df, g, score_col, label_col, buckets)
     neg_below = F.col("cum_neg") - F.col("neg")
     agg = ladder.groupBy(*g).agg(
-        F.sum(F.col("pos") * (neg_below + 0.5 * F.col("neg"))).alias("_u"),
+        F.sum(F.col("pos").cast("double") * (neg_below + 0.5 * F.col("neg"))).alias("_u"),
         F.first("P").alias("P"), F.first("N").alias("N"))
     return agg.select(*group_cols, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                          F.col("_u") / (F.col("P") * F.col("N"))).alias(out))
+                                          F.col("_u") / (F.col("P").cast("double") * F.col("N"))).alias(out))
 
 
 def threshold_table(df: DataFrame, group_cols: list, score_col: str, label_col: str,
@@ -195,11 +156,11 @@ def auc_and_median(df: DataFrame, group_cols: list, score_col: str, label_col: s
     k1 = F.floor((n + 1) / 2)
     k2 = F.floor(n / 2) + 1
     agg = ladder.groupBy(*g).agg(
-        F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg"))).alias("_u"),
+        F.sum(F.col("pos").cast("double") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg"))).alias("_u"),
         F.first("P").alias("P"), F.first("N").alias("N"),
         F.min(F.when(cum >= k1, F.col(score_col))).alias("_m1"),
         F.min(F.when(cum >= k2, F.col(score_col))).alias("_m2"))
     out = agg.select(*g, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                F.col("_u") / (F.col("P") * F.col("N"))).alias(auc_out),
+                                F.col("_u") / (F.col("P").cast("double") * F.col("N"))).alias(auc_out),
                      ((F.col("_m1") + F.col("_m2")) / 2).alias(median_out))
     return _ungrouped(out, group_cols)

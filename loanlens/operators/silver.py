@@ -6,10 +6,13 @@ casts, cleaners and rule flags into a single codegen stage after the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from loanlens.functions.dates import in_valid_window, parse_date_multi, parse_dmy4, to_date_lit
+from loanlens.functions.dates import in_valid_window, parse_date_multi, to_date_lit
 from loanlens.functions.numbers import clean_int, signed_int, unsigned_decimal, unsigned_int
 from loanlens.functions.rules import (definite, in_domain, in_range, non_negative, positive,
                                       present, valid_customer_id, valid_ssn)
@@ -18,6 +21,7 @@ from loanlens.functions.text import (CATEGORY_PLACEHOLDERS, OCCUPATION_PLACEHOLD
 from loanlens.operators import bureau as B
 from loanlens.operators import ledger as L
 from loanlens.operators import quality as Q
+from loanlens.operators.reuse import shared
 
 SIGNALS = [f"fe_{i}" for i in range(1, 21)]
 # Accepted values of the bureau's categorical columns (upper-cased before comparison).
@@ -143,18 +147,24 @@ def silver_financials(fin: DataFrame, as_of, vocabulary) -> tuple[DataFrame, Dat
     return kept, rejected
 
 
+def _number(df: DataFrame, name: str, clean_text, kind: str):
+    """A column as a number: text is cleaned, a numeric column only cast."""
+    text = isinstance(df.schema[name].dataType, StringType)
+    return (clean_text(name) if text else F.col(name)).cast(kind).alias(name)
+
+
 def strict_clean(tables: dict) -> dict:
     """Legacy full-refresh cleaning of the four sources, each row with a 0/1 `data_quality_issue`.
 
-    Dates are `d/M/yyyy`; numbers use the digit-stripping cleaners; categorical placeholders
-    become NULL; signals keep their sign.
+    Numbers delivered as text go through the digit-stripping cleaners, numeric columns keep their
+    values; dates are ISO or `d/M/yy`; categorical placeholders become NULL.
     """
     out = {}
     attrs = tables["customer_attributes"]
     out["customer_attributes"] = attrs.select(
         "Customer_ID", "Name", unsigned_int("Age").alias("Age"), F.trim("SSN").alias("SSN"),
         null_placeholders("Occupation", OCCUPATION_PLACEHOLDERS).alias("Occupation"),
-        parse_dmy4("snapshot_date").alias("snapshot_date"),
+        parse_date_multi("snapshot_date").alias("snapshot_date"),
         Q.attribute_issue().cast("int").alias("data_quality_issue"))
     fin = tables["customer_financials"]
     int_cols = ["Num_Bank_Accounts", "Num_Credit_Card", "Num_of_Loan", "Delay_from_due_date",
@@ -165,45 +175,41 @@ def strict_clean(tables: dict) -> dict:
     cats = ["Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour"]
     out["customer_financials"] = fin.select(
         "Customer_ID",
-        *[unsigned_int(c).alias(c) for c in int_cols],
-        *[unsigned_decimal(c).alias(c) for c in float_cols],
+        *[_number(fin, c, unsigned_int, "int") for c in int_cols],
+        *[_number(fin, c, unsigned_decimal, "double") for c in float_cols],
         *[null_placeholders(c, CATEGORY_PLACEHOLDERS).alias(c) for c in cats],
         "Type_of_Loan", "Credit_History_Age",
-        parse_dmy4("snapshot_date").alias("snapshot_date"),
+        parse_date_multi("snapshot_date").alias("snapshot_date"),
         Q.financial_issue().cast("int").alias("data_quality_issue"))
     led = tables["loan_daily"]
     amounts = ["loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"]
     out["loan_daily"] = led.select(
-        "loan_id", "Customer_ID", parse_dmy4("loan_start_date").alias("loan_start_date"),
-        unsigned_int("tenure").alias("tenure"), unsigned_int("installment_num").alias("installment_num"),
-        *[unsigned_int(c).alias(c) for c in amounts],
-        parse_dmy4("snapshot_date").alias("snapshot_date"),
+        "loan_id", "Customer_ID", parse_date_multi("loan_start_date").alias("loan_start_date"),
+        *[_number(led, c, unsigned_int, "int") for c in ("tenure", "installment_num")],
+        *[_number(led, c, unsigned_decimal, "double") for c in amounts],
+        parse_date_multi("snapshot_date").alias("snapshot_date"),
         Q.ledger_issue().cast("int").alias("data_quality_issue"))
     clicks = tables["customer_clickstream"]
     out["customer_clickstream"] = clicks.select(
-        "Customer_ID", *[signed_int(c).alias(c) for c in SIGNALS],
-        parse_dmy4("snapshot_date").alias("snapshot_date"),
+        "Customer_ID", *[_number(clicks, c, signed_int, "int") for c in SIGNALS],
+        parse_date_multi("snapshot_date").alias("snapshot_date"),
         F.lit(0).alias("data_quality_issue"))
     return out
 
 
-def strict_refresh(tables: dict) -> tuple[dict, DataFrame]:
-    """Legacy silver layer: clean, flag, and remove every flagged customer from every table.
-
-    Returns the purged tables and a report of rows before, after and removed per table.
-    """
+def strict_refresh(tables: dict) -> dict:
+    """Legacy silver layer: clean, flag, and remove every flagged customer from every table."""
     cleaned = strict_clean(tables)
     flagged = Q.flagged_customers([(df, F.col("data_quality_issue") == 1) for df in cleaned.values()])
-    flagged_ids = flagged.filter(F.col("issue") == 1).select("Customer_ID")
-    purged = Q.purge_customers(cleaned, flagged_ids)
-    reports = []
-    for name in cleaned:
-        before = cleaned[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        after = purged[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        k = F.lit(name).alias("table_name")
-        reports.append(before.select(k, "rows_before").join(after.select(k, "rows_after"), "table_name"))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    report = report.withColumn("removed", F.col("rows_before") - F.col("rows_after"))
-    return purged, report
+    flagged_ids = shared(flagged.filter(F.col("issue") == 1).select("Customer_ID"))
+    return Q.purge_customers(cleaned, flagged_ids)
+
+
+def refresh_report(before: dict, after: dict) -> DataFrame:
+    """Rows per table before and after a refresh, and how many it removed."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.lit(new).alias("new"))
+              for new, tables in ((False, before), (True, after)) for name, df in tables.items()]
+    rows = lambda new: F.sum(F.when(F.col("new") == new, F.col("rows")))
+    return (reduce(DataFrame.unionByName, counts).groupBy("table_name")
+            .agg(rows(False).alias("rows_before"), rows(True).alias("rows_after"))
+            .withColumn("removed", F.col("rows_before") - F.col("rows_after")))

@@ -14,6 +14,7 @@ from loanlens.operators import bureau as B
 from loanlens.operators import ledger as L
 from loanlens.operators import silver as S
 from loanlens.operators import temporal as T
+from loanlens.operators.reuse import shared
 from loanlens.plans import history as H
 from loanlens.sources.tables import read_table
 
@@ -150,8 +151,11 @@ def strict_modelling_table(spark: SparkSession, root: str) -> DataFrame:
     prior = H.prior_signal_stats(spark, root).select("loan_id", "fe_10_mean", "fe_10_std")
     out = out.join(prior, "loan_id", "left")
     numeric = [c for c in STRICT_FEATURES if c not in ("Credit_Mix", "Occupation")]
-    medians = B.approx_medians(out, [c for c in numeric if c not in ("loan_amt", "tenure")])
-    fill = {r.column_name: r.median for r in medians.collect()}
+    # Bureau columns are filled from all bureau versions, the others from the joined rows.
+    bureau = [c for c in numeric if c in fin_cols]
+    others = [c for c in numeric if c not in (*fin_cols, "loan_amt", "tenure")]
+    fill = {r.column_name: r.median for r in B.approx_medians(fin, bureau).unionByName(
+        B.approx_medians(out, others)).collect()}
     out = B.fill_with(out.withColumns({c: F.col(c).cast("double") for c in fill}), fill)
     return out.select("Customer_ID", "loan_id", "prediction_date", "observation_date", "label",
                       *STRICT_FEATURES)
@@ -177,8 +181,8 @@ def feature_psi(spark: SparkSession, root: str, snapshot: str = DEFAULT_CUTOFF,
     lo, hi = MD.relative_windows(snapshot, label_lag)["train"]
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
                       for c in cols])
-    long = fs.select(F.trunc("feature_snapshot_date", "month").alias("month"), F.inline(pairs)) \
-        .filter(F.col("value").isNotNull())
+    long = shared(fs.select(F.trunc("feature_snapshot_date", "month").alias("month"), F.inline(pairs))
+                  .filter(F.col("value").isNotNull()))
     baseline = long.filter(F.col("month").between(to_date_lit(lo), to_date_lit(hi))) \
         .withColumn("period", F.lit("baseline"))
     months = long.withColumn("period", F.date_format("month", "yyyy-MM-dd"))

@@ -662,10 +662,8 @@ def monitoring_history_json(spark: SparkSession, root: str, out_root: str | None
     """
     from loanlens.plans.silver import work_dir
     from loanlens.sources import json_records as J
-    import hashlib
     import os
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
-    out_root = out_root or work_dir(spark, os.path.join("monitoring_json", key))
+    out_root = out_root or work_dir(spark, "monitoring_json", root)
     history = shared(monitoring_history(spark, root))
     decisions = decision_history(spark, root, history)
     kinds = {"monitoring": history, "decision": decisions}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,28 @@ from loanlens.operators import catch_up as CU
 from loanlens.operators import silver as S
 from loanlens.operators.reuse import ensure_checkpoint_dir
 from loanlens.plans.sql_text import CURRENT_LEDGER, MISSED, dpd, parse_date, valid_id, with_ctes
-from loanlens.sources.tables import SOURCE_TABLES, read_table
+from loanlens.sources.tables import SOURCE_TABLES, read_parquet, read_table, write_table
 
 DEFAULT_SNAPSHOT = "2024-06-01"
 DEFAULT_AS_OF = "2025-06-01"
 CATCH_UP_FIRST, CATCH_UP_LAST = "2023-01-01", "2025-06-01"
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """Shared output folder for a job: under the session's `spark.checkpoint.dir`.
+def work_dir(spark: SparkSession, name: str, root: str) -> str:
+    """Output folder of job `name` for the tables under `root`, the same in every session.
 
-    Only when no checkpoint folder is configured (a local session) is a fresh local one set.
+    It lies under `spark.loanlens.output.dir`, or else under the configured `spark.checkpoint.dir`.
+    With neither set, outputs last as long as the session. The data set is told apart by its fully
+    qualified path, so it does not matter from where a job is started.
     """
-    ensure_checkpoint_dir(spark)
-    return os.path.join(spark.sparkContext.getCheckpointDir(), name)
+    base = spark.conf.get("spark.loanlens.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        ensure_checkpoint_dir(spark)
+        base = spark.sparkContext.getCheckpointDir()
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    key = hashlib.sha1(files.makeQualified(path).toString().encode()).hexdigest()[:16]
+    return os.path.join(base, "loanlens", name, key)
 
 
 def silver_ledger_snapshot(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -118,10 +127,19 @@ def write_bronze_snapshot(spark: SparkSession, root: str, out_root: str,
     return paths
 
 
-def silver_strict_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy full refresh: clean the four sources, purge flagged customers; rows per table."""
-    _, report = S.strict_refresh({t: read_table(spark, root, t) for t in SOURCE_TABLES})
-    return report
+def silver_strict_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Legacy full refresh: clean the four sources, purge flagged customers, write four tables.
+
+    Returns the rows per table before and after. Each table is replaced as a whole.
+    """
+    sources = {t: read_table(spark, root, t) for t in SOURCE_TABLES}
+    out_root = out_root or work_dir(spark, "silver_strict", root)
+    written = {}
+    for name, table in S.strict_refresh(sources).items():
+        path = os.path.join(out_root, name)
+        write_table(table, path)
+        written[name] = read_parquet(spark, path)
+    return S.refresh_report(sources, written)
 
 
 def month_starts(first, last) -> list:
@@ -135,11 +153,9 @@ def month_starts(first, last) -> list:
 def monthly_snapshot_catch_up(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publish silver-ledger and label partitions for every month, resuming after a stop.
 
-    Without `out_root`, the tables go to a folder of this data set under the checkpoint folder.
+    Without `out_root`, the tables go to this data set's output folder (see `work_dir`).
     """
     if out_root is None:
-        import hashlib
-        key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
-        out_root = work_dir(spark, os.path.join("monthly_snapshots", key))
+        out_root = work_dir(spark, "monthly_snapshots", root)
     return CU.monthly_catch_up(spark, read_table(spark, root, "loan_daily"), out_root,
                                month_starts(CATCH_UP_FIRST, CATCH_UP_LAST))

@@ -53,7 +53,7 @@ def read_history(spark: SparkSession, table_root: str, schema: StructType,
     reader = spark.read.schema(schema).format(fmt).option("mergeSchema", "true")
     if fmt == "csv":
         reader = reader.option("header", "true")
-    if not _exists(spark, table_root):
+    if not path_exists(spark, table_root):
         return spark.createDataFrame([], schema)
     df = reader.load(table_root)
     if upto is not None:
@@ -61,7 +61,7 @@ def read_history(spark: SparkSession, table_root: str, schema: StructType,
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -93,7 +93,7 @@ def write_quarantine(rejected: DataFrame, store_root: str, table: str, run_date,
 
 def quarantine_counts(spark: SparkSession, store_root: str) -> DataFrame:
     """Rejected rows per table, run date and rule."""
-    if not _exists(spark, store_root):
+    if not path_exists(spark, store_root):
         return spark.createDataFrame([], "table string, run_date date, rule string, rows long")
     q = spark.read.parquet(store_root)
     return q.groupBy("table", "run_date", "rule").agg(F.count(F.lit(1)).alias("rows"))

@@ -59,3 +59,10 @@ def test_smallest_k_is_exact(spark):
     df = spark.createDataFrame([("m", i) for i in ids] + [("m", ids[0])], "g string, id string")
     got = R.smallest_k(df, ["g"], "id", 5, buckets=16).collect()[0].samples
     assert got == sorted(set(ids))[:5]
+
+
+def test_auc_of_more_pairs_than_a_long_can_count(spark, monkeypatch):
+    counts = spark.createDataFrame([("g", 0.2, 1_000_000_000, 4_000_000_000), ("g", 0.8, 3_000_000_000, 0)],
+                                   "g string, s double, pos long, neg long")
+    monkeypatch.setattr(R, "class_counts", lambda df, *_: df)
+    assert R.exact_auc(counts, ["g"], "s", "y").collect()[0].roc_auc == pytest.approx(0.875)

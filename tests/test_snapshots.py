@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -58,7 +59,8 @@ def test_financials_quarantine_keeps_every_row_once(spark):
 def test_strict_refresh_removes_every_flagged_customer(spark):
     root = data_root("odd")
     tables = {t: read_table(spark, root, t) for t in SOURCE_TABLES}
-    purged, report = S.strict_refresh(tables)
+    purged = S.strict_refresh(tables)
+    report = S.refresh_report(tables, purged)
     cleaned = S.strict_clean(tables)
     flagged = set()
     for df in cleaned.values():
@@ -119,8 +121,11 @@ def test_backfill_scores_each_missing_pair_once(spark, tmp_out):
                                   "model_id string, inference_date date")
     out = os.path.join(tmp_out, "predictions")
     store = os.path.join(tmp_out, "store")
-    MO.backfill_scores(spark, root, pairs, out, store=store)
-    MO.backfill_scores(spark, root, pairs, out, store=store)
+    with pytest.raises(LookupError):
+        MO.backfill_scores(spark, root, pairs, out, store=store)
+    MO.temporal_training(spark, root, "2024-06-01", kinds={"model_1": "logistic"}, store=store)
+    assert len(MO.backfill_scores(spark, root, pairs, out, store=store)) == 2
+    assert MO.backfill_scores(spark, root, pairs, out, store=store) == []
     got = spark.read.parquet(out)
     per_month = {str(r.inference_date): r["count"] for r in got.groupBy("inference_date").count().collect()}
     apps = MO.FT.feature_store(spark, root)
@@ -151,3 +156,26 @@ def test_parquet_table_round_trip_and_overwrite(spark, tmp_out):
     back = read_parquet(spark, path)
     assert back.schema == ledger.schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, ledger.collect()), key=repr)
+
+
+def test_strict_refresh_keeps_amounts_and_dates_and_writes_four_tables(spark, tmp_out):
+    root = data_root("sf0.001")
+    report = {r.table_name: r for r in SV.silver_strict_refresh(spark, root, tmp_out).collect()}
+    assert set(report) == set(SOURCE_TABLES)
+    ledger = spark.read.parquet(os.path.join(tmp_out, "loan_daily"))
+    assert ledger.count() == report["loan_daily"].rows_after > 0
+    source = read_table(spark, root, "loan_daily").join(ledger.select("Customer_ID").distinct(), "Customer_ID", "left_semi")
+    total = F.sum("loan_amt")
+    assert ledger.agg(total).first()[0] == source.agg(total).first()[0]
+    assert ledger.filter("snapshot_date IS NULL").count() < 0.02 * ledger.count()
+    bureau = spark.read.parquet(os.path.join(tmp_out, "customer_financials"))
+    assert bureau.agg(F.median("Num_Credit_Inquiries")).first()[0] < 20
+
+
+def test_outputs_have_the_same_place_in_every_session(spark):
+    root = data_root("sf0.001")
+    base = spark.conf.get("spark.checkpoint.dir")
+    first = SV.work_dir(spark, "store", root)
+    assert first == SV.work_dir(spark, "store", "file://" + root) and first.startswith(os.path.join(base, "loanlens"))
+    assert spark.sparkContext.getCheckpointDir() not in first
+    assert first != SV.work_dir(spark, "store", data_root("odd"))
