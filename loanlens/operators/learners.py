@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from loanlens.operators import ranking as R
+from loanlens.operators.reuse import shared
 
 FEATURES_COL = "_features"
 MODEL_CLASSES = {
@@ -63,16 +64,16 @@ def fit_logistic(train: DataFrame, features: list, label: str, weight: str | Non
 
 
 def _fit_persisted(estimator, data: DataFrame):
-    """Fit on a persisted copy of the assembled input.
+    """Fit on a stored and cached copy of the assembled input.
 
-    Iterative fits run one or more jobs per iteration over the input, so it is persisted
-    (iterations read it instead of recomputing the joins that built it). Rows are dealt and sorted
-    by a hash of their values, so a seeded fit does not depend on how the input was partitioned,
-    and adaptive execution sizes the partitions. The copy is released afterwards.
+    Iterative fits run one or more jobs per iteration over the input, so it is stored once
+    (iterations read it instead of recomputing the joins that built it, also after the loss of an
+    executor). Rows are dealt and sorted by a hash of their values, so a seeded fit does not depend
+    on how the input was partitioned, and the files are read in partitions that fit their size.
     """
     key = F.xxhash64(*[c for c in data.columns if c != FEATURES_COL])
-    data = (data.withColumn("_key", key).repartition("_key").sortWithinPartitions("_key").drop("_key")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    dealt = data.withColumn("_key", key).repartition("_key").sortWithinPartitions("_key").drop("_key")
+    data = shared(dealt).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(data)
     finally:
