@@ -56,8 +56,3 @@ def duration_months(c, singular: bool = True, null_as_zero: bool = False) -> Col
     if null_as_zero:
         return F.when(c.isNull(), F.lit(0)).otherwise(total)
     return F.when(c.isNotNull(), total)
-
-
-def token_feature_name(token) -> Column:
-    """Indicator column name for a loan-type token: `has_` + lower case, space and hyphen to `_`."""
-    return F.concat(F.lit("has_"), F.regexp_replace(F.lower(_col(token)), r"[ -]", "_"))

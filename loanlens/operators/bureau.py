@@ -172,16 +172,10 @@ def has_any_loan(col="Type_of_Loan"):
     return F.coalesce(((t != "") & (t != "Not Specified")).cast("int"), F.lit(0))
 
 
-def fitted_vocabulary(df: DataFrame, col="Type_of_Loan", max_tokens: int = 10_000) -> list[str]:
-    """Collect the sorted vocabulary; it becomes one indicator column per token, so it is small.
-
-    Raises when it exceeds `max_tokens` rather than silently dropping tokens.
-    """
-    vocab = loan_type_vocabulary(df, col).select("token").orderBy("token").limit(max_tokens + 1)
-    tokens = [r.token for r in vocab.collect()]
-    if len(tokens) > max_tokens:
-        raise ValueError(f"loan-type vocabulary exceeds {max_tokens} tokens")
-    return tokens
+def fitted_vocabulary(df: DataFrame, col="Type_of_Loan") -> list[str]:
+    """Sorted product names. Each becomes a column of the encoded table, so they are brought to the
+    driver like any other part of its schema."""
+    return [r.token for r in loan_type_vocabulary(df, col).select("token").orderBy("token").collect()]
 
 
 def loan_type_indicators(df: DataFrame, vocabulary, col="Type_of_Loan") -> DataFrame:
@@ -193,9 +187,14 @@ def loan_type_indicators(df: DataFrame, vocabulary, col="Type_of_Loan") -> DataF
 
 
 def with_loan_type_columns(df: DataFrame, vocabulary, col="Type_of_Loan") -> DataFrame:
-    """Wide one-hot columns `has_<token>` plus `has_any_loan`, for a frozen vocabulary."""
-    cols = {feature_name(t): F.coalesce(F.col(col).rlike(token_pattern(t)).cast("int"), F.lit(0))
-            for t in vocabulary}
+    """Wide one-hot columns `has_<token>` plus `has_any_loan`, for a frozen vocabulary.
+
+    Tokens that differ only in case, spaces or hyphens share a column, which is 1 if any occurs.
+    """
+    patterns: dict[str, list[str]] = {}
+    for t in vocabulary:
+        patterns.setdefault(feature_name(t), []).append(token_pattern(t))
+    cols = {name: F.coalesce(F.col(col).rlike("|".join(p)).cast("int"), F.lit(0)) for name, p in patterns.items()}
     cols["has_any_loan"] = has_any_loan(col)
     return df.withColumns(cols)
 

@@ -1,92 +1,72 @@
 """Restartable monthly catch-up of the silver ledger and the label store.
 
-All pending months are computed in one pass (one ledger dedup for every month) into a staging
-folder partitioned by month. Each month is then published on its own: its silver and label
-partitions are replaced, and only after both are written is the month marked complete. A stop
-at any point leaves completed months untouched and at most one month half-published, which the
-next run recomputes; re-running a finished month changes nothing.
+All pending months are computed in one pass and written to a new folder, `run=<id>`, of each table.
+Only then are the months entered in the completion marker, which names their run. Readers find a
+month through the marker, so it appears in both tables at once or not at all; what an interrupted
+run left behind is never read, and the next run computes its months again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loanlens.functions.dates import as_date
 from loanlens.operators import ledger as L
 from loanlens.operators import silver as S
 from loanlens.sources import snapshots as SN
 
-MARKER_SCHEMA = "snapshot_date date"
+MARKER_SCHEMA = "snapshot_date date, run string"
+
+
+def markers(spark: SparkSession, out_root: str) -> DataFrame:
+    """Complete months with the run that wrote them, one row per month."""
+    path = os.path.join(out_root, "_complete")
+    if not SN.path_exists(spark, path):
+        return spark.createDataFrame([], MARKER_SCHEMA)
+    return spark.read.schema(MARKER_SCHEMA).parquet(path).groupBy("snapshot_date").agg(F.max("run").alias("run"))
 
 
 def completed_months(spark: SparkSession, out_root: str) -> set:
-    """Months marked complete; the marker table holds one tiny row per published month."""
-    markers = os.path.join(out_root, "_complete")
-    if not SN.path_exists(spark, markers):
-        return set()
-    return {r.snapshot_date for r in spark.read.schema(MARKER_SCHEMA).parquet(markers)
-            .distinct().collect()}
+    """Months marked complete."""
+    return {r.snapshot_date for r in markers(spark, out_root).collect()}
 
 
-def publish_month(spark: SparkSession, staged: dict, out_root: str, month) -> None:
-    for table, (path, schema) in staged.items():
-        month_rows = SN.read_snapshot(spark, path, month, schema)
-        SN.write_snapshot(month_rows, os.path.join(out_root, table), month)
-    spark.createDataFrame([(month,)], MARKER_SCHEMA).write.mode("append").parquet(
-        os.path.join(out_root, "_complete"))
+def published(spark: SparkSession, out_root: str, table: str, schema: StructType) -> DataFrame:
+    """Rows of all complete months of a table with the columns of `schema`."""
+    rows = SN.read_history(spark, os.path.join(out_root, table), StructType([*schema, StructField("run", StringType())]))
+    return rows.join(F.broadcast(markers(spark, out_root)), ["snapshot_date", "run"]).drop("run")  # one row per month
 
 
 def monthly_catch_up(spark: SparkSession, ledger: DataFrame, out_root: str, months: list) -> DataFrame:
-    """Write silver-ledger and label partitions for every month not yet complete, in order.
+    """Write silver-ledger and label partitions for every month not yet complete.
 
     Returns per month the rows of its silver partition, its labels and its defaults.
     """
     months = sorted(as_date(m) for m in months)
-    pending = [m for m in months if m not in completed_months(spark, out_root)]
+    done = completed_months(spark, out_root)
+    pending = [m for m in months if m not in done]
+    tables = {"silver_ledger": S.silver_ledger(ledger, pending),
+              "label_store": L.matured_labels(ledger).filter(F.col("snapshot_date").isin(pending))}
     if pending:
-        stage = SN.staging_path(out_root)
-        cur = L.current_ledger(ledger)
-        silver = S.silver_ledger(ledger, pending)
-        labels = L.labels_from_current(cur).filter(F.col("snapshot_date").isin(pending))
-        staged = {}
-        for table, df in (("silver_ledger", silver), ("label_store", labels)):
-            path = os.path.join(stage, table)
-            df.write.partitionBy("snapshot_date").parquet(path)
-            staged[table] = (path, df.schema)
-        for m in pending:
-            publish_month(spark, staged, out_root, m)
-        SN.remove_own_folder(spark, stage)
-    return month_report(spark, out_root, months)
-
-
-def month_report(spark: SparkSession, out_root: str, months: list) -> DataFrame:
+        run = f"r{uuid.uuid4().hex}"
+        for table, rows in tables.items():
+            rows.write.partitionBy("snapshot_date").parquet(os.path.join(out_root, table, f"run={run}"))
+        spark.createDataFrame([(m, run) for m in pending], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(
+            os.path.join(out_root, "_complete"))
+    return month_report(spark, out_root, months, {table: rows.schema for table, rows in tables.items()})
+
+
+def month_report(spark: SparkSession, out_root: str, months: list, schemas: dict[str, StructType]) -> DataFrame:
     """Rows per month of the published silver ledger and label store."""
-    grid = spark.createDataFrame([(m,) for m in months], "snapshot_date date")
-    parts = []
-    for table in ("silver_ledger", "label_store"):
-        path = os.path.join(out_root, table)
-        if SN.path_exists(spark, path):
-            df = spark.read.option("basePath", path).parquet(path)
-            df = df.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
-        else:
-            df = None
-        parts.append(df)
-    ledger_rows = (parts[0].groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("ledger_rows"))
-                   if parts[0] is not None else None)
-    label_rows = (parts[1].groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("label_rows"), F.count_if(F.col("label") == 1).alias("defaults"))
-        if parts[1] is not None else None)
-    out = grid
-    if ledger_rows is not None:
-        out = out.join(ledger_rows, "snapshot_date", "left")
-    else:
-        out = out.withColumn("ledger_rows", F.lit(0).cast("long"))
-    if label_rows is not None:
-        out = out.join(label_rows, "snapshot_date", "left")
-    else:
-        out = out.withColumns({"label_rows": F.lit(0).cast("long"), "defaults": F.lit(0).cast("long")})
-    return out.select("snapshot_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                         for c in ("ledger_rows", "label_rows", "defaults")])
+    out = spark.createDataFrame([(m,) for m in months], "snapshot_date date")
+    counts = {"silver_ledger": [F.count(F.lit(1)).alias("ledger_rows")],
+              "label_store": [F.count(F.lit(1)).alias("label_rows"), F.count_if(F.col("label") == 1).alias("defaults")]}
+    for table, aggregates in counts.items():
+        rows = published(spark, out_root, table, schemas[table])
+        out = out.join(rows.groupBy("snapshot_date").agg(*aggregates), "snapshot_date", "left")
+    return out.fillna(0)

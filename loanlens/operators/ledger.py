@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import parse_date_multi, to_date_lit
 from loanlens.functions.rules import valid_customer_id
+from loanlens.operators.reuse import shared
 
 LEDGER_KEY = ["loan_id", "installment_num"]
 # Default label definition: 30 days past due at month-on-book 6.
@@ -190,12 +191,11 @@ def default_rate_by_origination(ledger: DataFrame, dpd: int = DEFAULT_DPD,
 
 
 def overdue_truth(ledger: DataFrame, first_mob: int = 3, last_mob: int = 6) -> DataFrame:
-    """Per loan with a valid customer id: 1 when any instalment `first_mob`..`last_mob` is overdue.
+    """Per loan: 1 when any instalment `first_mob`..`last_mob` is overdue.
 
     Young loans without those instalments get 0. Runs on the loan partitioning of the dedup.
     """
-    cur = current_ledger(ledger).filter(valid_customer_id("Customer_ID"))
-    return cur.groupBy("loan_id").agg(F.max(
+    return current_ledger(ledger).groupBy("loan_id").agg(F.max(
         F.when(F.col("installment_num").between(first_mob, last_mob) & (F.col("overdue_amt") > 0), 1)
         .otherwise(0)).cast("int").alias("label"))
 
@@ -227,7 +227,8 @@ def vintage_curves(ledger: DataFrame) -> DataFrame:
     A loan's first bad month is found per loan (on the dedup's loan partitioning); the curve is
     a running sum over the small (cohort, month-on-book) table.
     """
-    rows = observed_ledger(ledger).withColumn("cohort", F.trunc("loan_start_date", "month"))
+    rows = shared(observed_ledger(ledger).select(
+        "loan_id", "mob", "dpd", F.trunc("loan_start_date", "month").alias("cohort")))
     per_loan = rows.groupBy("loan_id").agg(
         F.min("cohort").alias("cohort"),
         F.min(F.when(F.col("dpd") >= 30, F.col("mob"))).alias("first30"),

@@ -153,7 +153,7 @@ def score_histogram(df: DataFrame, group_cols: list, by: str, bins: int = 30,
                     score="prediction_proba", classes=(0, 1)) -> DataFrame:
     """Counts per group, class and equal-width bin shared by the classes; empty bins included."""
     span = df.groupBy(*group_cols).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    binned = df.join(span, list(group_cols), "inner").withColumn(
+    binned = df.join(F.broadcast(span), list(group_cols), "inner").withColumn(  # one row per model
         "bin", equal_width_bin(F.col(score), F.col("_lo"), F.col("_hi"), bins))
     counts = binned.groupBy(*group_cols, by, "bin").agg(F.count(F.lit(1)).alias("count"))
     width = (F.col("_hi") - F.col("_lo")) / bins
@@ -176,7 +176,7 @@ def psi_against_baseline(df: DataFrame, model_col: str, period_col: str, baselin
     """
     base = df.filter(F.col(period_col) == F.lit(baseline).cast(df.schema[period_col].dataType))
     span = base.groupBy(model_col).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    binned = df.join(span, model_col, "inner").withColumn(
+    binned = df.join(F.broadcast(span), model_col, "inner").withColumn(  # one row per model
         "_bin", equal_width_bin(F.col(score), F.col("_lo"), F.col("_hi"), bins, first=0))
     counts = binned.groupBy(model_col, period_col, "_bin").agg(F.count(F.lit(1)).alias("_c"))
     totals = binned.groupBy(model_col, period_col).agg(F.count(F.lit(1)).alias("_t"))

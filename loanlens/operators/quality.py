@@ -127,7 +127,3 @@ def flagged_rate(per_customer: DataFrame) -> DataFrame:
 def purge_customers(tables: dict, flagged_ids: DataFrame, key: str = "Customer_ID") -> dict:
     """Anti-join every table against the flagged customer ids."""
     return {name: df.join(flagged_ids.select(key), key, "left_anti") for name, df in tables.items()}
-
-
-def id_pattern() -> str:
-    return CUSTOMER_ID_PATTERN

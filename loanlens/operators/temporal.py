@@ -52,12 +52,13 @@ def all_prior_versions(spine: DataFrame, versions: DataFrame, at: str,
                        version_date: str) -> DataFrame:
     """Every version dated on or before `at`, per spine row; spine rows without any are kept.
 
-    The output is the full fan-out by definition. Adaptive skew-join handling splits a hot
-    customer's spine rows across tasks.
+    The output is the full fan-out by definition. Versions are resolved once per customer and
+    date, so a hot customer's loans are spread over as many keys as it has dates.
     """
-    v = versions.withColumnRenamed(KEY, "_k")
-    cond = (spine[KEY] == v["_k"]) & (v[version_date] <= spine[at])
-    return spine.join(v, cond, "left").drop("_k")
+    pairs, v = _pairs(spine, at), versions.withColumnRenamed(KEY, "_k")
+    matched = pairs.join(v, (pairs[KEY] == v["_k"]) & (v[version_date] <= pairs[at])).drop("_k")
+    return spine.join(matched, [KEY, at], "left").select(
+        *spine.columns, *[c for c in versions.columns if c != KEY])
 
 
 def window_stats(spine: DataFrame, events: DataFrame, at: str, event_date: str,

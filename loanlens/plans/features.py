@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from loanlens.functions.dates import to_date_lit
+from loanlens.functions.rules import valid_customer_id
 from loanlens.functions.text import OCCUPATION_PLACEHOLDERS, duration_months, null_placeholders
 from loanlens.functions.numbers import clean_decimal, unsigned_int
 from loanlens.operators import bureau as B
@@ -36,11 +37,6 @@ STRICT_FEATURES = ["Credit_History_Months", "Credit_Mix", "Age", "Monthly_Inhand
                    "Occupation", "loan_amt", "tenure", "Interest_Rate", "fe_10_mean", "fe_10_std",
                    "Savings_Ratio", "DTI", "Num_Bank_Accounts", "Num_Credit_Card",
                    "Amount_invested_monthly"]
-STRICT_MEDIAN_COLUMNS = ["Age", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card",
-                         "Interest_Rate", "Amount_invested_monthly", "Credit_History_Months",
-                         "Savings_Ratio", "DTI", "Num_Credit_Inquiries", "Outstanding_Debt",
-                         "Annual_Income", "Total_EMI_per_month", "Credit_Utilization_Ratio",
-                         "Delay_from_due_date", "Num_of_Loan"]
 
 
 def customer_versions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -58,7 +54,7 @@ def customer_versions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     fin_raw = read_table(spark, root, "customer_financials")
     vocab = B.fitted_vocabulary(fin_raw) if vocabulary is None else list(vocabulary)
     fin, _ = S.silver_financials(fin_raw, as_of, vocab)
-    loan_flags = [B.feature_name(t) for t in vocab] + ["has_any_loan"]
+    loan_flags = list(dict.fromkeys(B.feature_name(t) for t in vocab)) + ["has_any_loan"]
     fin = fin.select("Customer_ID", F.col("snapshot_date").alias("fin_date"),
                      *BUREAU_VALUES, *loan_flags)
     return attrs, fin, loan_flags
@@ -77,9 +73,9 @@ def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     """
     if spine is None:
         spine = L.application_spine(read_table(spark, root, "loan_daily"))
-    spine = (spine
-             .filter(F.col("loan_start_date").isNotNull() & F.col("Customer_ID").rlike(r"^CUS_0x[0-9A-Fa-f]+$"))
-             .select("loan_id", "Customer_ID", "loan_start_date", "loan_amt", "tenure"))
+    # Every join below reads the spine, so the ledger is resolved once.
+    spine = shared(spine.filter(F.col("loan_start_date").isNotNull() & valid_customer_id())
+                   .select("loan_id", "Customer_ID", "loan_start_date", "loan_amt", "tenure"))
     attrs, fin, loan_flags = versions or customer_versions(spark, root, as_of, vocabulary)
     out = T.asof_latest(spine, attrs, "loan_start_date", "version_date",
                         ["Age", "valid_age", "valid_ssn", "Occupation", "is_PMET"])

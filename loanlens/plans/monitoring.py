@@ -478,13 +478,20 @@ SELECT model_id, metric, value, priority, baseline, status FROM status
 """
 
 
+DECISION_COLUMNS = ["model_id", "snapshot_date", "action", "alerts", "total_samples"]
+
+
+def decision_record(spark: SparkSession, root: str, snapshot: str = DEFAULT_MONITOR_DATE) -> DataFrame:
+    """Decision per model for `snapshot`, with value, status and priority of every rated metric."""
+    record, rated = _rated(spark, root, snapshot)
+    keys = ["model_id", "snapshot_date"]
+    decisions = G.decision_record(rated, G.overall_action(rated, keys), keys)
+    return decisions.join(record.select(*keys, "total_samples"), keys).select(*DECISION_COLUMNS, "metric_summary")
+
+
 def retrain_decision(spark: SparkSession, root: str, snapshot: str = DEFAULT_MONITOR_DATE) -> DataFrame:
     """Tiered action per model for `snapshot`: retrain, active_monitoring or monitor."""
-    record, rated = _rated(spark, root, snapshot)
-    decisions = G.overall_action(rated, ["model_id", "snapshot_date"])
-    return decisions.join(record.select("model_id", "snapshot_date", "total_samples"),
-                          ["model_id", "snapshot_date"]).select(
-        "model_id", "snapshot_date", "action", "alerts", "total_samples")
+    return decision_record(spark, root, snapshot).select(*DECISION_COLUMNS)
 
 
 RETRAIN_DECISION_SQL = _rated_sql(DEFAULT_MONITOR_DATE) + """
@@ -522,7 +529,7 @@ def monitoring_report_strict(spark: SparkSession, root: str, expected_month: str
 
 REPORT_SQL = with_ctes(CURRENT_LEDGER, LATEST_SCORES) + f"""
 , truth AS (SELECT loan_id, max(CASE WHEN installment_num BETWEEN 3 AND 6 AND overdue_amt > 0 THEN 1 ELSE 0 END) AS label
-            FROM current_ledger WHERE regexp_matches(Customer_ID, '^CUS_0x[0-9A-Fa-f]+$') GROUP BY loan_id),
+            FROM current_ledger GROUP BY loan_id),
 rp AS (SELECT s.*, t.label FROM scores s JOIN truth t USING (loan_id)),
 c AS (SELECT model_id, {COUNTS_SQL} FROM rp GROUP BY model_id),
 a AS ({auc_sql('rp', 'model_id')}),

@@ -6,12 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.dates import parse_date_multi, to_date_lit
+from loanlens.functions.dates import as_date, parse_date_multi, to_date_lit
 from loanlens.operators import learners as LR
 from loanlens.operators import ledger as L
+from loanlens.operators import metrics as M
 from loanlens.operators import modeling as MD
+from loanlens.operators import ranking as R
+from loanlens.operators.reuse import shared
 from loanlens.plans import history as H
+from loanlens.plans.silver import work_dir
 from loanlens.plans.sql_text import CURRENT_LEDGER, LABELS, parse_date, with_ctes
+from loanlens.sources.snapshots import write_snapshot
 from loanlens.sources.tables import read_table
 
 DEFAULT_SNAPSHOT = "2025-01-01"
@@ -135,12 +140,20 @@ TRAIN_STANDARDIZE_SQL = _TRAIN_FIN_SQL + " UNION ALL ".join(
 
 def logistic_design(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT,
                     label_lag: int = LABEL_LAG) -> DataFrame:
-    """Labelled, split loans with the logistic model's raw inputs."""
-    splits = temporal_split_assignment(spark, root, snapshot, label_lag)
-    spine = H.dated_spine(spark, root)
+    """Labelled, split loans with the logistic model's raw inputs.
+
+    Only the applications of these loans are looked up in the clickstream.
+    """
+    splits = shared(temporal_split_assignment(spark, root, snapshot, label_lag))
+    spine = H.dated_spine(spark, root).join(splits, "loan_id", "left_semi")
+    return splits.join(model_inputs(spark, root, spine), "loan_id", "left")
+
+
+def model_inputs(spark: SparkSession, root: str, spine: DataFrame) -> DataFrame:
+    """`loan_id` and the logistic model's raw inputs for the applications in `spine`."""
+    spine = shared(spine)
     look = H.lookback_for(spark, root, spine.select("loan_id", "Customer_ID", "loan_start_date"))
-    return (splits.join(spine.select("loan_id", "loan_amt", "tenure"), "loan_id", "left")
-            .join(look, "loan_id", "left"))
+    return spine.select("loan_id", "loan_amt", "tenure").join(look, "loan_id")
 
 
 def fit_preprocessing(train: DataFrame, features: list) -> dict:
@@ -156,16 +169,86 @@ def apply_preprocessing(df: DataFrame, prep: dict) -> DataFrame:
     return MD.scale_columns(MD.fill_with_values(df, prep["medians"]), prep["means"], prep["stds"])
 
 
-def train_logistic_l2(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT,
-                      label_lag: int = LABEL_LAG, C: float = 1.0) -> DataFrame:
-    """Coefficients of the balanced L2 logistic default model fitted on the training window."""
-    design = logistic_design(spark, root, snapshot, label_lag)
-    train = design.filter(F.col("split") == "train").cache()
+def fit_default_model(design: DataFrame, C: float = 1.0):
+    """Balanced L2 logistic model of the training rows of `design`, and its fitted preprocessing."""
+    train = design.filter(F.col("split") == "train")
     prep = fit_preprocessing(train, LOGISTIC_FEATURES)
     weights = MD.balanced_weights(train, "label")
     ready = LR.with_weights(apply_preprocessing(train, prep), "label", weights)
-    model = LR.fit_logistic(ready, LOGISTIC_FEATURES, "label", "_weight", C=C)
+    return LR.fit_logistic(ready, LOGISTIC_FEATURES, "label", "_weight", C=C), prep
+
+
+def score_applications(model, prep: dict, inputs: DataFrame) -> DataFrame:
+    """Probability of default for rows with the logistic model's raw inputs."""
+    return LR.score(model, apply_preprocessing(inputs, prep), LOGISTIC_FEATURES)
+
+
+def register_default_model(spark: SparkSession, store: str, model_id: str, snapshot: str, model, prep: dict,
+                           scored: DataFrame) -> None:
+    """Store model, medians, scaling and feature list as one bundle, with its metrics per split."""
+    metrics = [r.asDict() for r in LR.evaluate(scored, ["split"]).collect()]
+    LR.save_bundle(spark, store, model_id, "v" + as_date(snapshot).strftime("%Y_%m"), "logistic", model, {
+        "features": LOGISTIC_FEATURES, "prep": prep, "training_snapshot": str(as_date(snapshot)),
+        "label_definition": L.label_tag(), "hyperparameters": LR.LOGISTIC_PARAMS, "metrics": metrics})
+
+
+def train_logistic_l2(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT,
+                      label_lag: int = LABEL_LAG, C: float = 1.0) -> DataFrame:
+    """Coefficients of the balanced L2 logistic default model fitted on the training window.
+
+    The model is registered as `default_logistic` in the data set's model store.
+    """
+    design = shared(logistic_design(spark, root, snapshot, label_lag))
+    model, prep = fit_default_model(design, C)
+    register_default_model(spark, work_dir(spark, "model_store", root), "default_logistic", snapshot, model, prep,
+                           score_applications(model, prep, design))
     rows = list(zip(LOGISTIC_FEATURES, [float(v) for v in model.coefficients.toArray()]))
     rows.append(("(intercept)", float(model.intercept)))
-    train.unpersist()
     return spark.createDataFrame(rows, "feature string, coefficient double")
+
+
+def application_reason_codes(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT,
+                             reasons: int = 4) -> DataFrame:
+    """The inputs that raise each application's default score most, as reasons for declined loans.
+
+    A feature contributes its coefficient times its scaled value, so one at its training mean
+    contributes nothing. Returns `reasons` rows per application, the greatest contribution first.
+    """
+    model, prep = fit_default_model(shared(logistic_design(spark, root, snapshot)))
+    spine = L.application_spine(read_table(spark, root, "loan_daily"))
+    scaled = apply_preprocessing(model_inputs(spark, root, spine), prep)
+    parts = [F.struct((-float(w) * F.col(c)).alias("lowers"), F.lit(c).alias("feature"))
+             for c, w in zip(LOGISTIC_FEATURES, model.coefficients.toArray())]
+    ranked = scaled.select("loan_id", F.array_sort(F.array(*parts)).alias("parts"))
+    lowers = F.aggregate("parts", F.lit(-float(model.intercept)), lambda total, p: total + p["lowers"])
+    return (ranked.withColumn("probability", 1 / (1 + F.exp(lowers)))
+            .select("loan_id", "probability", F.posexplode(F.slice("parts", 1, reasons)).alias("at", "part"))
+            .select("loan_id", (F.col("at") + 1).alias("rank"), "part.feature", (-F.col("part.lowers")).alias("contribution"),
+                    "probability", (F.col("probability") > 0.5).alias("declined")))
+
+
+def challenger_promotion(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Whether a freshly trained default model may replace each deployed model.
+
+    Both are compared on the test and out-of-time loans that the deployed model scored. The
+    challenger is registered as `challenger`, and its predictions and the comparison are stored
+    apart from those of deployed models, which stay as they are.
+    """
+    design = shared(logistic_design(spark, root, snapshot))
+    model, prep = fit_default_model(design)
+    scored = shared(score_applications(model, prep, design).select("loan_id", "split", "label", "prediction_proba", "prediction_label"))
+    register_default_model(spark, work_dir(spark, "model_store", root), "challenger", snapshot, model, prep, scored)
+    write_snapshot(scored, work_dir(spark, "challenger_predictions", root), snapshot)
+
+    deployed = M.latest_scores(read_table(spark, root, "loan_scores")).select(
+        "model_id", "loan_id", F.col("prediction_proba").alias("deployed_proba"))
+    both = shared(scored.where("split IN ('test', 'oot')").join(deployed, "loan_id"))
+    ratio = F.try_divide("challenger_auc", "deployed_auc")
+    result = (both.groupBy("model_id").agg(F.count(F.lit(1)).alias("loans"))
+              .join(R.exact_auc(both, ["model_id"], "deployed_proba", "label", out="deployed_auc"), "model_id")
+              .join(R.exact_auc(both, ["model_id"], "prediction_proba", "label", out="challenger_auc"), "model_id")
+              .withColumn("auc_ratio", ratio)
+              .withColumn("decision", F.when(F.col("auc_ratio") >= 1.02, "proceed")
+                          .when(F.col("auc_ratio") < 0.98, "investigate").otherwise("review")))
+    path = write_snapshot(result, work_dir(spark, "challenger_comparisons", root), snapshot)
+    return spark.read.schema(result.schema).parquet(path)

@@ -9,7 +9,6 @@ overwrite would keep stale rows in that case).
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,18 +66,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def staging_path(root: str) -> str:
-    """A fresh folder name under `root` for one run's intermediate output."""
-    return os.path.join(root, "_staging", uuid.uuid4().hex)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this run created (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def write_quarantine(rejected: DataFrame, store_root: str, table: str, run_date,
                      rule_col: str = "rule") -> str:
     """Store rejected rows under table, run date and rule; re-running replaces that run only.
