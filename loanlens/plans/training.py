@@ -145,7 +145,7 @@ def logistic_design(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAP
     Only the applications of these loans are looked up in the clickstream.
     """
     splits = shared(temporal_split_assignment(spark, root, snapshot, label_lag))
-    spine = H.dated_spine(spark, root).join(splits, "loan_id", "left_semi")
+    spine = L.application_spine(read_table(spark, root, "loan_daily")).join(splits, "loan_id", "left_semi")
     return splits.join(model_inputs(spark, root, spine), "loan_id", "left")
 
 
