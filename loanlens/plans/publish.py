@@ -135,3 +135,12 @@ def validation_scorecard(spark: SparkSession, root: str, run_date: str = silver.
     for table, rejected in audits.rejected_rows(spark, root).items():
         write_quarantine(rejected, store, table, run_date)
     return audits.validation_scorecard(spark, root)
+
+
+def batch_inference(spark: SparkSession, root: str, snapshot: str = models.SCORING_SNAPSHOT,
+                    model_id: str = "model_1") -> DataFrame:
+    """Scores of one snapshot's applications by the newest stored model, stored as its predictions."""
+    scored = models.batch_inference(spark, root, snapshot, model_id=model_id)
+    table = silver.work_dir(spark, "predictions", root)
+    path = write_snapshot(scored.drop("model_id"), f"{table}/model_id={model_id}", snapshot, "inference_date")
+    return spark.read.schema(scored.schema).option("basePath", table).parquet(path)

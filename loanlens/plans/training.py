@@ -3,10 +3,12 @@ and the L2 logistic default model."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.dates import as_date, parse_date_multi, to_date_lit
+from loanlens.functions.dates import add_months_py, as_date, parse_date_multi, to_date_lit
 from loanlens.operators import learners as LR
 from loanlens.operators import ledger as L
 from loanlens.operators import metrics as M
@@ -140,13 +142,18 @@ TRAIN_STANDARDIZE_SQL = _TRAIN_FIN_SQL + " UNION ALL ".join(
 
 def logistic_design(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT,
                     label_lag: int = LABEL_LAG) -> DataFrame:
-    """Labelled, split loans with the logistic model's raw inputs.
+    """Labelled, split loans with the logistic model's raw inputs."""
+    return with_model_inputs(spark, root, temporal_split_assignment(spark, root, snapshot, label_lag))
+
+
+def with_model_inputs(spark: SparkSession, root: str, loans: DataFrame) -> DataFrame:
+    """`loans` with the logistic model's raw inputs.
 
     Only the applications of these loans are looked up in the clickstream.
     """
-    splits = shared(temporal_split_assignment(spark, root, snapshot, label_lag))
-    spine = L.application_spine(read_table(spark, root, "loan_daily")).join(splits, "loan_id", "left_semi")
-    return splits.join(model_inputs(spark, root, spine), "loan_id", "left")
+    loans = shared(loans)
+    spine = L.application_spine(read_table(spark, root, "loan_daily")).join(loans, "loan_id", "left_semi")
+    return loans.join(model_inputs(spark, root, spine), "loan_id", "left")
 
 
 def model_inputs(spark: SparkSession, root: str, spine: DataFrame) -> DataFrame:
@@ -227,6 +234,39 @@ def application_reason_codes(spark: SparkSession, root: str, snapshot: str = DEF
                     "probability", (F.col("probability") > 0.5).alias("declined")))
 
 
+RETRAINING_DATES = ("2024-01-01", "2024-04-01", "2024-07-01", "2024-10-01")
+
+
+def retraining_backtest(spark: SparkSession, root: str, dates: tuple[str, ...] = RETRAINING_DATES) -> DataFrame:
+    """How well a model retrained on each date would have ranked the loans of every later month.
+
+    Each model learns from the twelve start months whose labels had matured by its date. The AUC is
+    NULL where the training loans or the month's loans hold one class only.
+    """
+    loans = labelled_loans(spark, root).where("feature_date IS NOT NULL").select("loan_id", "feature_date", "label")
+    loans = shared(with_model_inputs(spark, root, loans))
+    runs = []
+    for date in map(as_date, dates):
+        learned = F.col("feature_date").between(to_date_lit(add_months_py(date, -LABEL_LAG - 11)),
+                                                to_date_lit(add_months_py(date, -LABEL_LAG)))
+        design = loans.withColumn("split", F.when(learned, "train"))
+        classes = [r["count"] for r in design.where(learned).groupBy("label").count().collect()]
+        later = loans.where(F.col("feature_date") >= to_date_lit(date))
+        if len(classes) == 2:
+            later = score_applications(*fit_default_model(design), later)
+        else:
+            later = later.withColumn("prediction_proba", F.lit(None).cast("double"))
+        runs.append(later.select(to_date_lit(date).alias("retrained_on"), F.trunc("feature_date", "month").alias("loan_month"),
+                                 F.lit(sum(classes)).cast("long").alias("train_loans"), "label", "prediction_proba"))
+    scored = shared(reduce(DataFrame.unionByName, runs))
+    keys = ["retrained_on", "loan_month"]
+    auc = R.exact_auc(scored.where("prediction_proba IS NOT NULL"), keys, "prediction_proba", "label")
+    return (scored.groupBy(*keys, "train_loans").agg(F.count(F.lit(1)).alias("loans"), F.sum("label").alias("defaults"))
+            .join(auc, keys, "left").select(
+                *keys, F.months_between("loan_month", "retrained_on").cast("int").alias("age_months"),
+                "train_loans", "loans", "defaults", "roc_auc"))
+
+
 def challenger_promotion(spark: SparkSession, root: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Whether a freshly trained default model may replace each deployed model.
 

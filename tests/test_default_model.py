@@ -75,3 +75,19 @@ def test_ledger_deliveries_merge_in_any_order(spark, tmp_out):
             delivery.write.mode("overwrite").parquet(table)
             merged = publish.merge_ledger(spark, root)
         assert {tuple(r) for r in merged.collect()} == want and merged.count() == len(want)
+
+
+def test_backtest_covers_every_later_loan(spark):
+    root = data_root("sf0.01")
+    rows = training.retraining_backtest(spark, root, ("2024-01-01", "2024-07-01")).collect()
+    loans = [(r.feature_date, r.label) for r in training.labelled_loans(spark, root).collect() if r.feature_date]
+    for date, first, last in (("2024-01-01", "2022-08-01", "2023-07-01"), ("2024-07-01", "2023-02-01", "2024-01-01")):
+        mine = [r for r in rows if str(r.retrained_on) == date]
+        assert {r.train_loans for r in mine} == {sum(first <= str(d) <= last for d, _ in loans)}
+        months = {}
+        for day, label in loans:
+            if str(day) >= date:
+                months.setdefault(day.replace(day=1), []).append(label)
+        assert {r.loan_month: (r.loans, r.defaults) for r in mine} == {m: (len(v), sum(v)) for m, v in months.items()}
+        assert all((r.roc_auc is None) == (r.defaults in (0, r.loans)) for r in mine)
+        assert all(r.age_months == (r.loan_month.year - r.retrained_on.year) * 12 + r.loan_month.month - r.retrained_on.month for r in mine)
