@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import clean_decimal, unsigned_int
-from loanlens.functions.rules import (CUSTOMER_ID_PATTERN, SSN_PATTERN, definite, first_failing,
+from loanlens.functions.rules import (SSN_PATTERN, definite, first_failing,
                                       outside, valid_customer_id)
 
 # Hard bounds outside which a bureau row is quarantined, tested in this order.
