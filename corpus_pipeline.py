@@ -29,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take out lines that more than a tenth of a source's documents share; every document stays."""
+    """Take out lines that more than a hundredth of a source's documents share; every document stays."""
     return _with_length(line_dedup.drop_boilerplate(docs))
 
 

@@ -25,7 +25,7 @@ def _remainder(divisor: int) -> F.Column:
 
 
 def line_frequency_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without the lines that more than a tenth of their source's documents share.
+    """Documents without the lines that more than a hundredth of their source's documents share.
 
     Returns `doc_id`, `text` and `removed_chars` for every document.
     """

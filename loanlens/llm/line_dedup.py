@@ -28,12 +28,13 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int, host: str)
             .where(F.col("pages") > ratio * F.col("total")).select("host", "line"))
 
 
-def drop_boilerplate(docs: DataFrame, ratio: float = 0.1, min_pages: int = 5, host: str = "source") -> DataFrame:
+def drop_boilerplate(docs: DataFrame, ratio: float = 0.01, min_pages: int = 5, host: str = "source") -> DataFrame:
     """`docs` with its boilerplate lines taken out of `text`, all other columns and rows unchanged.
 
     A line is boilerplate of its host when more than `ratio` of the host's distinct pages, and at
     least `min_pages`, contain it; white space around a line does not matter and empty lines always
-    stay. Pages with a NULL `host` are a host of their own. NULL texts stay NULL, and a text of
+    stay. A site often has several headers and footers, each on a few per cent of its pages, so the
+    default ratio is low. Pages with a NULL `host` are a host of their own. NULL texts stay NULL, and a text of
     boilerplate only becomes empty. Rows that share `doc_id` and host lose the same lines.
 
     Only line hashes are exchanged between tasks; a text moves once, to meet the lines it loses.

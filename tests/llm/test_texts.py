@@ -25,6 +25,14 @@ def test_boilerplate_is_dropped_per_host(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_headers_on_few_pages_of_a_host_are_dropped(spark):
+    heads = {i: f"header {i % 3}" for i in range(0, 27)}  # three headers, each on 3 % of the pages
+    rows = [(i, f"{heads.get(i, f'title {i}')}\nown line {i}\nline of two pages {i // 2}", "a") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got == {i: text.split("\n", 1)[1] if i in heads else text for i, text, _ in rows}
+
+
 def test_quality_learns_one_bad_part_and_scores_odd_texts(spark, prose):
     rng = np.random.default_rng(4)
     rows = []
