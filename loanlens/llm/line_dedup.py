@@ -28,7 +28,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int, host: str)
             .where(F.col("pages") > ratio * F.col("total")).select("host", "line"))
 
 
-def drop_boilerplate(docs: DataFrame, ratio: float = 0.01, min_pages: int = 5, host: str = "source") -> DataFrame:
+def drop_boilerplate(docs: DataFrame, ratio: float = 0.01, min_pages: int = 3, host: str = "source") -> DataFrame:
     """`docs` with its boilerplate lines taken out of `text`, all other columns and rows unchanged.
 
     A line is boilerplate of its host when more than `ratio` of the host's distinct pages, and at

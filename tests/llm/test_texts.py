@@ -33,6 +33,13 @@ def test_headers_on_few_pages_of_a_host_are_dropped(spark):
     assert got == {i: text.split("\n", 1)[1] if i in heads else text for i, text, _ in rows}
 
 
+def test_small_hosts_lose_their_boilerplate(spark):
+    rows = [(i, f"menu\nown line {i}\nline of two pages {i // 2}", "four" if i < 4 else "ten") for i in range(14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got == {i: text.removeprefix("menu\n") for i, text, _ in rows}
+
+
 def test_quality_learns_one_bad_part_and_scores_odd_texts(spark, prose):
     rng = np.random.default_rng(4)
     rows = []
