@@ -20,28 +20,32 @@ UNKNOWN = "unknown"
 # Short notices by which works name their licence.
 NOTICES = {
     "MIT": [
-        "Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the terms of the MIT license.",
+        "Released under the MIT License.", "Released under MIT.", "Licensed under the MIT License.", "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.", "Released under the Apache 2.0 license.",
         "You may not use this file except in compliance with the License. You may obtain a copy at apache.org/licenses/LICENSE-2.0"],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU GPL v3.",
+        "This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU GPL v3.", "Released under GPL v3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
     "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
+        "Licensed under CC BY-NC 4.0.", "CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License."],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.", "Released under the three-clause BSD license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     UNKNOWN: [
-        "All rights reserved. No licence is granted.", "Copyright of the author. Do not redistribute without permission.",
+        "All rights reserved.", "All rights reserved. No licence is granted.", "Copyright of the author. Do not redistribute without permission.",
         "A driving license is required for this position.", "The license fee is due every year.",
         "The software is provided under a proprietary license agreement.", "She was licensed to practise medicine.",
         "He gave his permission and left.", "The warranty covers parts and labour.", "See the license terms of the vendor."],
 }
-SPEAKS_OF_LICENSING = "(?i)licen[cs]|copyright|permission|redistribut|warrant|public license"
+# Words of licensing, and the names of licences where a notice gives nothing else. "mit" alone is a German word.
+SPEAKS_OF_LICENSING = (
+    r"(?iu)licen[cs]|copyright|copyleft|©|permission|redistribut|warrant|rights\s+reserved|public\s+domain"
+    r"|\b[al]?gpl|gnu\s+general|\bcc[\s-]*(by|0|zero)\b|creative\s+commons|\bmpl\b|mozilla\s+public"
+    r"|\bapache[\s-]*(v|version)?\s*[12]\b|\bbsd\b|\bunder\s+(the\s+)?(mit|apache|isc)\b")
 SLOTS = 1 << 14
 
 

@@ -99,6 +99,17 @@ def test_license_notices_are_told_from_talk_about_licences(spark):
     assert {r.paragraph for r in found} == {1, 3, 5, 7, 9, 11}
 
 
+def test_notices_without_the_word_licence_are_found(spark):
+    lines = {"All rights reserved.": "unknown", "Released under GPL v3": "GPL-3.0", "CC BY 4.0": "CC-BY-4.0",
+             "CC BY-NC 4.0": "CC-BY-NC-4.0", "Released under MIT": "MIT"}
+    plain = ["Sie kam mit dem Zug.", "The film was released under another title.", "All seats are reserved."]
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate([*lines, *plain])], "doc_id long, text string")
+    assert {r.text: r.family for r in licenses.find_licenses(docs).collect()} == lines
+    for family, texts in licenses.NOTICES.items():
+        known = spark.createDataFrame([(text,) for text in texts], "text string")
+        assert known.where(~F.col("text").rlike(licenses.SPEAKS_OF_LICENSING)).count() == 0, family
+
+
 def test_hypergeometric_draws(spark):
     columns = [F.lit(n).cast("long") for n in (300, 1000, 120)]
     drawn = spark.range(8000).select(mixing.hypergeometric(*columns, F.col("id")).alias("x")).toPandas()["x"]
