@@ -3,7 +3,7 @@
 Paragraphs that speak of licensing are classified by a multinomial logistic regression on word
 n-grams, which knows a class for notices of no known family. A family counts only above a
 probability that paragraphs of that class do not reach, and only if the paragraph also repeats most
-of a notice of the family.
+of a notice of the family. A notice may be wrapped over a few lines.
 """
 
 from __future__ import annotations
@@ -43,10 +43,11 @@ NOTICES = {
 }
 # Words of licensing, and the names of licences where a notice gives nothing else. "mit" alone is a German word.
 SPEAKS_OF_LICENSING = (
-    r"(?iu)licen[cs]|copyright|copyleft|©|permission|redistribut|warrant|rights\s+reserved|public\s+domain"
-    r"|\b[al]?gpl|gnu\s+general|\bcc[\s-]*(by|0|zero)\b|creative\s+commons|\bmpl\b|mozilla\s+public"
-    r"|\bapache[\s-]*(v|version)?\s*[12]\b|\bbsd\b|\bunder\s+(the\s+)?(mit|apache|isc)\b")
+    r"(?i)licen[cs]|copyright|copyleft|©|permission|redistribut|warrant"
+    r"|\b(?=[rpglacmbu])(?:rights\s+reserved|public\s+domain|[al]?gpl|gnu\s+general|cc[\s-]*(?:by|0|zero)\b|creative\s+commons"
+    r"|mpl\b|mozilla\s+public|apache[\s-]*(?:v|version)?\s*[12]\b|bsd\b|under\s+(?:the\s+)?(?:mit|apache|isc)\b)")
 SLOTS = 1 << 14
+RUN = 6  # lines over which a notice may be wrapped
 
 
 def _words(text: Column) -> Column:
@@ -60,6 +61,56 @@ def _grams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
 
+def _let(value: Column, body) -> Column:
+    """`body(value)` with `value` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _text_grams(text: Column) -> Column:
+    return _let(_words(text), _grams)
+
+
+def _licensing_lines(text: Column) -> Column:
+    """The lines of a text that speak of licensing, each with the lines `before` and `after` it."""
+    def pick(lines: Column) -> Column:
+        near = lambda line, i: F.when(line.rlike(SPEAKS_OF_LICENSING), F.struct(
+            i.alias("paragraph"), line.alias("text"),
+            F.slice(lines, F.greatest(F.lit(1), i - RUN + 2), F.least(i, F.lit(RUN - 1))).alias("before"),
+            F.slice(lines, i + 2, F.lit(RUN - 1)).alias("after")))
+        return F.filter(F.transform(lines, near), lambda line: line.isNotNull())
+    return _let(F.split(text, "\n"), pick)
+
+
+def _notice(overlap: float) -> Column:
+    """The line `text`, or the run of lines around it that holds most of one of the notices in `all_known`.
+
+    A run counts if it reaches `overlap` where the line alone does not, and if the line adds a word
+    and a pair at least to what its neighbours hold of the notice. The shortest of equal runs wins.
+    """
+    def held(known: Column, grams: Column) -> Column:
+        return F.size(F.array_intersect(known, grams))
+
+    def telling(text: Column) -> Column:
+        return F.array_intersect(_text_grams(text), F.flatten("all_known"))
+
+    def judge(run: Column) -> Column:
+        head = F.slice("before", F.size("before") - run["above"] + 1, run["above"])
+        tail = F.slice("after", F.lit(1), run["below"])
+        whole = F.array_join(F.concat(head, F.array("text"), tail), "\n")
+        grams = F.struct(whole.alias("text"), telling(whole).alias("whole"),
+                         telling(F.array_join(F.concat(head, tail), "\n")).alias("rest"))
+        share = lambda g: F.array_max(F.transform("all_known", lambda known: F.when(
+            held(known, g["whole"]) - held(known, g["rest"]) >= 2, held(known, g["whole"]) / F.size(known))))
+        return _let(grams, lambda g: F.struct(share(g).alias("share"), (-run["above"] - run["below"]).alias("short"), g["text"].alias("text")))
+
+    runs = F.array(*[F.struct(F.lit(above).alias("above"), F.lit(size - 1 - above).alias("below"))
+                     for size in range(2, RUN + 1) for above in range(size)])
+    fitting = F.filter(runs, lambda run: (run["above"] <= F.size("before")) & (run["below"] <= F.size("after")))
+    best = F.array_max(F.filter(F.transform(fitting, judge), lambda run: run["share"] >= overlap))
+    alone = _let(_text_grams(F.col("text")), lambda grams: F.exists("all_known", lambda known: held(known, grams) / F.size(known) >= overlap))
+    return F.when(alone, F.col("text")).otherwise(F.coalesce(best["text"], F.col("text")))
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """The known notices as `family`, `grams`, `words`."""
     rows = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(text).alias("text"))
@@ -94,26 +145,30 @@ def train(spark: SparkSession) -> tuple[LogisticRegressionModel, list[str], floa
 
 def find_licenses(docs: DataFrame, overlap: float = 0.7) -> DataFrame:
     """Licence notices in whole texts: `doc_id`, `paragraph` (its number, from 0), `text`, `family`,
-    `probability`, `overlap`.
+    `probability`, `overlap`, `notice`.
 
     A paragraph is a line. Lines that speak of licensing without a confirmed family are returned as
     `unknown`; other lines are not returned. A family is confirmed when its probability is above
     that of unknown notices and the line holds at least the share `overlap` of the words and word
-    pairs of one of its notices. NULL and empty texts have no lines; repeated rows give repeated
+    pairs of one of its notices. Where a notice is wrapped, neighbouring lines are judged together:
+    `notice` is the text judged, and each of its lines that speaks of licensing is a row. NULL and empty texts have no lines; repeated rows give repeated
     results; other columns are ignored.
     """
     spark = docs.sparkSession
     model, classes, threshold = train(spark)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    lines = lines.where(F.col("text").rlike(SPEAKS_OF_LICENSING)).withColumn("grams", _grams(_words(F.col("text"))))
+    templates = notices(spark).where(F.col("family") != UNKNOWN)
+    lines = docs.select("doc_id", F.explode(_licensing_lines(F.col("text"))).alias("line")).select("doc_id", "line.*")
+    lines = (lines.crossJoin(F.broadcast(templates.agg(F.collect_list("grams").alias("all_known"))))  # one row
+             .select("doc_id", "paragraph", "text", _notice(overlap).alias("notice"))
+             .withColumn("grams", _text_grams(F.col("notice"))))
     scored = model.transform(HashingTF(numFeatures=SLOTS, binary=True, inputCol="grams", outputCol="features").transform(lines))
     chances = vector_to_array("probability")
-    scored = scored.select("doc_id", "paragraph", "text", "grams", F.array_max(chances).alias("probability"),
+    scored = scored.select("doc_id", "paragraph", "text", "notice", "grams", F.array_max(chances).alias("probability"),
                            F.array(*map(F.lit, classes))[F.col("prediction").cast("int")].alias("guess"))
-    known = notices(spark).where(F.col("family") != UNKNOWN).groupBy("family").agg(F.collect_list("grams").alias("known"))
+    known = templates.groupBy("family").agg(F.collect_list("grams").alias("known"))
     share = F.array_max(F.transform("known", lambda grams: F.size(F.array_intersect(grams, F.col("grams"))) / F.size(grams)))
     compared = (scored.join(F.broadcast(known), F.col("guess") == F.col("family"), "left")  # one row per family
                 .withColumn("overlap", F.coalesce(share, F.lit(0.0))))
     sure = (F.col("probability") > threshold) & (F.col("overlap") >= overlap)
     return compared.select("doc_id", "paragraph", "text", F.when(sure, F.col("guess")).otherwise(UNKNOWN).alias("family"),
-                           "probability", "overlap")
+                           "probability", "overlap", "notice")

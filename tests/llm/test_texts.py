@@ -110,6 +110,21 @@ def test_notices_without_the_word_licence_are_found(spark):
         assert known.where(~F.col("text").rlike(licenses.SPEAKS_OF_LICENSING)).count() == 0, family
 
 
+def test_wrapped_notices_are_judged_whole(spark):
+    gpl = ["# This program is free software: you can redistribute it and/or modify",
+           "# it under the terms of the GNU General Public License as published by"]
+    mit = ["Permission is hereby granted, free of charge, to any person", "obtaining a copy of this software and associated",
+           "documentation files (the Software), to deal in it"]
+    texts = ["\n".join(["# Copyright of the author", *gpl, "", "import os"]), "\n".join(["My license has expired.", *mit, "plain"]),
+             "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.\nThe license fee is due."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.paragraph): (r.family, r.notice) for r in licenses.find_licenses(docs).collect()}
+    assert {at: family for at, (family, _) in found.items()} == {
+        (0, 0): "unknown", (0, 1): "GPL-3.0", (0, 2): "GPL-3.0", (1, 0): "unknown", (1, 1): "MIT",
+        (2, 0): "MIT", (2, 1): "Apache-2.0", (2, 2): "unknown"}
+    assert found[0, 1][1] == found[0, 2][1] == "\n".join(gpl) and found[1, 1][1] == "\n".join(mit)
+
+
 def test_hypergeometric_draws(spark):
     columns = [F.lit(n).cast("long") for n in (300, 1000, 120)]
     drawn = spark.range(8000).select(mixing.hypergeometric(*columns, F.col("id")).alias("x")).toPandas()["x"]
