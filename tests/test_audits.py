@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_root, duck_for
+from datasets import data_root, duck_for
 from loanlens.plans import audits as A
 from loanlens.plans import monitoring, publish, silver
 from loanlens.sources.snapshots import quarantine_counts

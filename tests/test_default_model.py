@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datasets import data_root
 from loanlens.operators import learners as LR
 from loanlens.plans import models, monitoring, portfolio, publish, silver, training
 from loanlens.sources.tables import read_table

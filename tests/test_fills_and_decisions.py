@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datasets import data_root
 from loanlens.operators import bureau as B
 from loanlens.plans import cleaning, features, monitoring
 from loanlens.sources.tables import read_table

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_root, duck_for
+from datasets import data_root, duck_for
 from loanlens.plans import portfolio as P
 
 CASES = [

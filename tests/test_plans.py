@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root
+from datasets import data_root
 from loanlens.plans import cleaning, history, monitoring, portfolio, silver, training
 
 JOBS = [portfolio.default_rate_by_origination_month, portfolio.overdue_window_labels,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datasets import data_root
 from loanlens.operators import temporal as T
 from loanlens.plans import history as H
 from loanlens.sources.tables import read_table

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_root
+from datasets import data_root
 from loanlens.operators import ranking as R
 from loanlens.plans import history, monitoring, portfolio
 

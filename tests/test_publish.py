@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from datasets import data_root
 from loanlens.plans import cleaning, portfolio, publish, silver
 from loanlens.sources.snapshots import quarantine_counts
 

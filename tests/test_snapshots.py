@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datasets import data_root
 from loanlens.operators import bureau as B
 from loanlens.operators import catch_up as CU
 from loanlens.operators import silver as S

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_root, duck_for
+from datasets import data_root, duck_for
 from loanlens.operators import modeling as MD
 from loanlens.plans import training as T
 
