@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import (language_id, licenses, line_dedup, mixing, packing, quality, simhash, url_filter,
-                          vector_dedup, vector_search)
+from loanlens.llm import (language_id, licenses, line_dedup, mixing, packing, phrases, quality, simhash, url_filter,
+                          vector_dedup, vector_search, word_lattice)
 from loanlens.operators.reuse import shared
 from loanlens.sources.tables import read_table
 
@@ -104,3 +104,19 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Lines of all documents that speak of licensing, with the licence family they name."""
     return licenses.find_licenses(read_table(spark, root, "documents"))
+
+
+def corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def document_likelihood(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log10 probability of every document by a model of pieces and words; a seventh is never learned from.
+
+    `tokenizer_dir` holds `piece_bpe_32k.model`; it defaults to the environment's `TOKENIZER_DIR`.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = word_lattice.score_texts(read_table(spark, root, "documents"), _remainder(7) != 2, file)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
