@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+
 @pytest.fixture(scope="session")
 def spark():
     checkpoint = tempfile.mkdtemp(prefix="loanlens-ckpt-")
