@@ -148,7 +148,7 @@ def train(docs: DataFrame, max_documents: int = 4000) -> LanguageModel:
     if not languages:
         return LanguageModel([], rarity)
     each = max(1, max_documents // len(languages))
-    limit = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, int(min(1.0, each / n) * 2**20))])
+    limit = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, int(min(1.0, each / n) * 2**62))])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,7 +156,7 @@ def train(docs: DataFrame, max_documents: int = 4000) -> LanguageModel:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"],
                                 "slots": [s.tobytes() for s, _ in pairs], "counts": [c.tobytes() for _, c in pairs]})
 
-    picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(2**20)) < limit[F.col("lang")])
+    picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(2**62)) < limit[F.col("lang")])
     found = picked.mapInPandas(encode, "doc_id long, lang string, slots binary, counts binary").toPandas()
     found = found[found["slots"].str.len() > 0].sort_values("doc_id")
     examples = [(np.frombuffer(s, dtype=np.int32), np.frombuffer(c, dtype=np.float32))

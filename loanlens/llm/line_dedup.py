@@ -9,7 +9,8 @@ from loanlens.operators.reuse import shared
 
 
 def _line_key(line):
-    return F.xxhash64(F.trim(line))
+    """Hash of a line without the white space around it, such as the `\\r` of a Windows line end."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
 
 
 def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int, host: str) -> DataFrame:

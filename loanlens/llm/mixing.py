@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from loanlens.operators.reuse import shared
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
@@ -135,7 +134,7 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     `docs` needs `doc_id`, `source` and `size` (words). Returns `doc` (the row as a struct),
     `source_size`, `target`, `taken` (words, repeats counted) and `draws`, an array of
     (`shard`, `place`, `words`); sorting a shard by `place` shuffles it. A document at the edge of
-    its source's target gives its first words only, so each source meets its target to the word.
+    its source's target is taken whole or not at all, whichever comes nearer to the target.
     Documents without words, and sources without any, take 0. Equal inputs give equal plans; rows
     that repeat a `doc_id` are separate documents. No rows give no rows.
 
@@ -175,11 +174,11 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     seated = (instances.withColumn("seat", F.row_number().over(shuffled).cast("long")).join(seats, ["rank", "seat"])
               .groupBy("rank", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "limit"))).alias("uses")))
 
-    within = Window.partitionBy("rank", "block").orderBy("key", "doc.doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("rank", "block").orderBy("key", "doc.doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0))).join(seated, ["rank", "block"], "left")
     draw = F.transform(F.coalesce("uses", F.array().cast("array<struct<pass:int,shard:long,limit:long>>")), lambda use: F.struct(
         use["shard"].alias("shard"), F.xxhash64("key", use["pass"]).alias("place"),
-        F.greatest(F.lit(0), F.least("size", use["limit"] - F.col("before"))).alias("words")))
+        F.when(2 * (use["limit"] - F.col("before")) >= F.col("size"), F.col("size")).otherwise(0).alias("words")))
     rows = rows.withColumn("draws", F.filter(draw, lambda d: d["words"] > 0))
     words = F.aggregate("draws", F.lit(0).cast("long"), lambda a, d: a + d["words"])
     return rows.select("doc", "source_size", "target", words.alias("taken"), "draws")
@@ -188,12 +187,10 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents: the columns of `docs`, a row per use, shuffled shard by shard.
 
-    A document used twice appears twice; one cut at its source's target keeps its first words.
-    Takes the options of `plan_mixture`. Documents without words are never drawn.
+    A document used twice appears twice, each time with its whole text. Takes the options of
+    `plan_mixture`. Documents without words are never drawn.
     """
     sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    draws = plan_mixture(sized, **options).select("doc.row", "doc.size", F.explode("draws").alias("draw"))
-    start = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(SPACED_WORD), F.lit(0)), 1, F.col("draw.words").cast("int")), "")
-    text = F.when(F.col("draw.words") < F.col("size"), start).otherwise(F.col("row.text"))
+    draws = plan_mixture(sized, **options).select("doc.row", F.explode("draws").alias("draw"))
     return (draws.repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.place")
-            .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns]))

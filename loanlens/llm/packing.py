@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,17 +55,20 @@ def load_encoding(definition: str) -> tiktoken.Encoding:
 _encodings: dict[int, tiktoken.Encoding] = {}
 
 
-def _encoding(definition: str) -> tiktoken.Encoding:
-    """The worker's encoder, kept between tasks."""
+def encode(definition: str, text: str) -> bytes:
+    """Ids of a text as little-endian 32-bit integers.
+
+    The fast encoder gives up on about a million white-space characters in a row; such a text goes
+    to the slow one. Workers keep the fast encoder between tasks.
+    """
     key = zlib.crc32(definition.encode())
     if key not in _encodings:
         _encodings[key] = load_encoding(definition)
-    return _encodings[key]
-
-
-def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """Ids of a text as little-endian 32-bit integers."""
-    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+    try:
+        ids = _encodings[key].encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        ids = np.array(tokenizers.Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
+    return ids.astype("<u4", copy=False).tobytes()
 
 
 def cut(tokens: int, capacity: int, piece: int) -> list[int]:
@@ -131,12 +135,11 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int =
         definition = file.read()
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(definition)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(encoding, text or "") + end
+                ids = encode(definition, text or "") + end
                 tokens = len(ids) // 4
                 starts = cut(tokens, capacity, piece)
                 rows += [(doc, a, b - a, zlib.crc32(ids[4 * a:4 * b]), tokens)

@@ -124,17 +124,17 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, importance: np.ndarray,
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6000) -> QualityModel:
     """Learn quality from labelled documents.
 
-    `labels` has `doc_id` and `quality` (0 or 1; NULL is no label). At most about `max_documents`
+    `labels` has `doc_id` and `quality` (0 or 1; NULL is no label; of several the lowest counts). At most about `max_documents`
     labelled documents, half for each label, chosen by a hash of their id, are read and weighted
     back to the label's share. Without any label the model scores every text 0.5.
     """
-    marked = labels.where("quality IN (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    marked = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
     share = {k: min(1.0, max_documents / 2 / n) for k, n in counts.items()}
     if not share:
         return fit([], np.zeros(0), np.zeros(0))
-    limit = F.create_map(*[F.lit(x) for k, v in share.items() for x in (k, int(v * 2**20))])
-    picked = marked.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(2**20)) < limit[F.col("quality")])
+    limit = F.create_map(*[F.lit(x) for k, v in share.items() for x in (k, int(v * 2**62))])
+    picked = marked.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(2**62)) < limit[F.col("quality")])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -127,7 +127,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16
 
     def search(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["query", "vec_id"])
-        asked, rows = group[group["query"]], group[~group["query"]].sort_values("vec_id")
+        group = group.sort_values("vec_id")  # not the order of arrival, which a retry may change
+        asked, rows = group[group["query"]], group[~group["query"]]
         found = []
         if len(asked) and len(rows):
             points, ids = matrix(rows["embedding"]), rows["vec_id"].to_numpy()

@@ -40,6 +40,15 @@ def test_small_hosts_lose_their_boilerplate(spark):
     assert got == {i: text.removeprefix("menu\n") for i, text, _ in rows}
 
 
+def test_white_space_around_lines_does_not_matter(spark):
+    own = [f"own {i}\n\nsecond {i}\n" for i in range(20)]
+    for variant in (lambda text: text, lambda text: text.replace("\n", "\r\n"), lambda text: text.replace("\n", "\t\n\x0b")):
+        docs = spark.createDataFrame([(i, variant("menu\n" + text), "a") for i, text in enumerate(own)],
+                                     "doc_id long, text string, source string")
+        got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+        assert got == {i: variant("menu\n" + text).split("\n", 1)[1] for i, text in enumerate(own)}
+
+
 def test_quality_learns_one_bad_part_and_scores_odd_texts(spark, prose):
     rng = np.random.default_rng(4)
     rows = []
@@ -143,7 +152,10 @@ def test_mixture_meets_its_targets(spark):
     got = mixing.plan_mixture(docs, **options).select("doc.*", "source_size", "target", "taken", "draws").toPandas()
     assert len(got) == len(rows) and (got.taken <= 2 * got["size"]).all()
     by = got.groupby("source", dropna=False).agg(size=("size", "sum"), known=("source_size", "first"), target=("target", "first"), taken=("taken", "sum"))
-    assert (by["size"] == by.known).all() and (by.taken - by.target).abs().max() <= 0.5
+    # Texts are taken whole, so a source misses its target by up to half a text.
+    largest = got.groupby("source", dropna=False)["size"].max()
+    assert (by["size"] == by.known).all() and ((by.taken - by.target).abs() <= largest / 2 + 1).all()
+    assert (got.taken % got["size"].clip(lower=1) == 0).all()
     assert by.target.sum() == pytest.approx(1.5 * by["size"].sum())
     # Below its limit, every source has the same share of its weight, and none above it.
     order = sorted(set(got.source.dropna())) + [None]
@@ -158,20 +170,20 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.plan_mixture(docs.limit(0)).count() == 0
 
 
-def test_mixed_texts_repeat_or_end_early(spark):
+def test_mixed_texts_repeat_and_stay_whole(spark):
     rows = [(i, f"d{i}  one\ttwo\nthree {i}", "s" if i % 5 else "t", i) for i in range(200)] + [(900, None, "s", 0), (901, "", None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int")
     out = mixing.mix(docs, block_words=50, shard_words=100)
     texts = {i: t for i, t, _, _ in rows}
     got = out.collect()
-    assert out.columns == docs.columns and all(texts[r.doc_id].startswith(r.text) for r in got)
-    assert sum(len(r.text.split()) for r in got) == pytest.approx(1.5 * 1000, abs=2)
+    assert out.columns == docs.columns and all(texts[r.doc_id] == r.text for r in got)
+    assert sum(len(r.text.split()) for r in got) == pytest.approx(1.5 * 1000, abs=6)
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
 def test_packing_is_an_exact_round_trip(spark, prose):
     rng = np.random.default_rng(9)
-    texts = [None, "", "a  b \n\n c", "x <|endoftext|> y", " " * 5000] + [prose(rng, int(rng.integers(1, 900))) for _ in range(120)]
+    texts = [None, "", "a  b \n\n c", "x <|endoftext|> y", " " * 1_200_000 + "a", "b" + "\n" * 1_200_000] + [prose(rng, int(rng.integers(1, 900))) for _ in range(120)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     got = packing.pack(docs, TOKENIZER).toPandas()
     tokenizer = Tokenizer.from_file(TOKENIZER)
