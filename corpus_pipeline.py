@@ -17,7 +17,7 @@ from loanlens.sources.tables import read_table
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
-    """`n_chars` after a stage that changes texts."""
+    """`n_chars` after texts have changed."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draw documents so that sources reach their target weights; some appear twice."""
-    return _with_length(mixing.mix(docs))
+    return mixing.mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
