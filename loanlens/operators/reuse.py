@@ -21,12 +21,14 @@ _written: list[tuple[SparkSession, str]] = []
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use `spark.checkpoint.dir`; where it is unset, a folder in the session's warehouse.
+    """Use `spark.checkpoint.dir`; where it is unset, a folder in the warehouse of a local session.
 
-    Both are storage that every executor reaches, on a laptop as on a cluster.
+    On a cluster the warehouse may be a folder of one machine, so there the setting is required.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
+        if not (spark.conf.get("spark.checkpoint.dir", None) or sc.master.startswith("local")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
                             or os.path.join(warehouse, "loanlens-checkpoints"))
