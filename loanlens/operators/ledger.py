@@ -114,6 +114,30 @@ def application_spine(ledger: DataFrame) -> DataFrame:
                       "loan_amt", "tenure")
 
 
+def application_changes(ledger: DataFrame) -> DataFrame:
+    """What each ledger delivery (all rows that landed in one UTC month) changed per application month.
+
+    Returns `delivery_month`, `application_month`, loans `added` to the month, `removed` from it and
+    `changed` in it (another customer, start date, amount or tenure), and its `applications` after the
+    delivery. Each loan's states are compared in landing order, so all deliveries take one pass.
+    """
+    landed = F.trunc(F.to_utc_timestamp("ingested_at", F.current_timezone()), "month")
+    state = F.struct("Customer_ID", parse_date_multi("loan_start_date").alias("start"), "loan_amt", "tenure")
+    states = ledger.where("installment_num = 0").groupBy("loan_id", landed.alias("delivery_month")).agg(
+        F.max_by(state, "ingested_at").alias("now"))
+    states = states.withColumn("before", F.lag("now").over(Window.partitionBy("loan_id").orderBy("delivery_month")))
+    month, previous = F.trunc("now.start", "month"), F.trunc("before.start", "month")
+    moved = ~month.eqNullSafe(previous)
+    changes = F.array(F.struct(previous.alias("application_month"), F.when(moved, "removed").alias("change")),
+                      F.struct(month.alias("application_month"), F.when(moved, "added").when(
+                          ~F.col("now").eqNullSafe(F.col("before")), "changed").alias("change")))
+    rows = states.select("delivery_month", F.inline(changes)).where("application_month IS NOT NULL AND change IS NOT NULL")
+    counts = rows.groupBy("delivery_month", "application_month").agg(
+        *[F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "removed", "changed")])
+    so_far = Window.partitionBy("application_month").orderBy("delivery_month")  # one row per delivery
+    return counts.withColumn("applications", F.sum(F.col("added") - F.col("removed")).over(so_far))
+
+
 def overdue_window_labels(ledger: DataFrame, first_mob: int = 3, last_mob: int = 6) -> DataFrame:
     """Legacy label: 1 when any instalment `first_mob`..`last_mob` has a positive overdue amount.
 

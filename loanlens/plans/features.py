@@ -3,11 +3,13 @@ training set that joins features to matured labels."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from loanlens.functions.dates import to_date_lit
+from loanlens.functions.dates import as_date, to_date_lit
 from loanlens.functions.rules import valid_customer_id
 from loanlens.functions.text import OCCUPATION_PLACEHOLDERS, duration_months, null_placeholders
 from loanlens.functions.numbers import clean_decimal, unsigned_int
@@ -17,6 +19,9 @@ from loanlens.operators import silver as S
 from loanlens.operators import temporal as T
 from loanlens.operators.reuse import shared
 from loanlens.plans import history as H
+from loanlens.plans.silver import work_dir
+from loanlens.plans.sql_text import parse_date
+from loanlens.sources import monthly_store
 from loanlens.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-06-01"
@@ -61,7 +66,8 @@ def customer_versions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 
 def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                  vocabulary=None, spine: DataFrame | None = None, versions=None) -> DataFrame:
+                  vocabulary=None, spine: DataFrame | None = None, versions=None,
+                  valid_ids: bool = True) -> DataFrame:
     """Point-in-time features per loan application (one snapshot per application month).
 
     Spine: current instalment-0 rows with a valid id and a parseable start date. Each spine row
@@ -69,12 +75,12 @@ def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     six-month clickstream means, occupation and category encodings, loan-type indicators for
     a frozen vocabulary, and `feature_snapshot_date`. Many snapshots are built in one job.
     `spine` replaces the ledger's application rows (for instance one micro-batch of them) and
-    `versions` the result of `customer_versions`.
+    `versions` the result of `customer_versions`. `valid_ids=False` keeps malformed customer ids.
     """
     if spine is None:
         spine = L.application_spine(read_table(spark, root, "loan_daily"))
     # Every join below reads the spine, so the ledger is resolved once.
-    spine = shared(spine.filter(F.col("loan_start_date").isNotNull() & valid_customer_id())
+    spine = shared(spine.filter(F.col("loan_start_date").isNotNull() & (valid_customer_id() | F.lit(not valid_ids)))
                    .select("loan_id", "Customer_ID", "loan_start_date", "loan_amt", "tenure"))
     attrs, fin, loan_flags = versions or customer_versions(spark, root, as_of, vocabulary)
     out = T.asof_latest(spine, attrs, "loan_start_date", "version_date",
@@ -89,15 +95,90 @@ def feature_store(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                             "feature_snapshot_date": F.col("loan_start_date")}).drop("loan_start_date")
 
 
+def month_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Checksum per application `month` of its applications and of the customer rows they may look up.
+
+    Those are all rows of the customer dated up to the application, so a new version changes the
+    customer's later months only. Rows are summed per customer and date before the running sum.
+    """
+    spine = L.application_spine(read_table(spark, root, "loan_daily")).where("loan_start_date IS NOT NULL")
+    checksum = lambda df: F.xxhash64(*df.columns).cast("decimal(20,0)")
+    dated = [spine.select("Customer_ID", F.col("loan_start_date").alias("at"), checksum(spine).alias("own"),
+                          F.lit(None).cast("decimal(20,0)").alias("looked_up"))]
+    for name in ("customer_attributes", "customer_financials", "customer_clickstream"):
+        rows = T.dated_versions(read_table(spark, root, name), out="at")
+        dated.append(rows.select("Customer_ID", "at", F.lit(None).cast("decimal(20,0)").alias("own"), checksum(rows).alias("looked_up")))
+    sums = reduce(DataFrame.unionByName, dated).groupBy("Customer_ID", "at").agg(
+        F.sum("own").alias("own"), F.sum("looked_up").alias("looked_up"))
+    history = F.sum("looked_up").over(Window.partitionBy("Customer_ID").orderBy("at"))
+    return (sums.withColumn("history", history).where("own IS NOT NULL").groupBy(F.trunc("at", "month").alias("month"))
+            .agg(F.sum(F.xxhash64("Customer_ID", "at", "own", "history").cast("decimal(20,0)")).alias("fingerprint")))
+
+
+def refresh_feature_store(spark: SparkSession, root: str) -> list:
+    """Rebuild the stored feature months that new or corrected rows affect, and return them."""
+    def build(months: list) -> DataFrame:
+        month = F.trunc("loan_start_date", "month")
+        spine = L.application_spine(read_table(spark, root, "loan_daily")).where(month.isin(months))
+        return feature_store(spark, root, spine=spine, valid_ids=False).withColumn("month", F.trunc("snapshot_date", "month"))
+
+    return monthly_store.refresh(spark, work_dir(spark, "feature_store", root), month_fingerprints(spark, root), build)
+
+
+def stored_features(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
+    """Features of all applications with a valid customer id, from the refreshed store.
+
+    A loan type that a month was built without is 0 there: no customer of that month had it.
+    """
+    refresh_feature_store(spark, root)
+    rows = monthly_store.read(spark, work_dir(spark, "feature_store", root), upto and as_date(upto))
+    known = F.when(F.col("has_any_loan").isNotNull(), 0)
+    types = {c: F.coalesce(F.col(c), known) for c in rows.columns if c.startswith("has_") and c != "has_any_loan"}
+    return rows.withColumns(types).where(valid_customer_id())
+
+
 def gold_feature_store(spark: SparkSession, root: str) -> DataFrame:
-    """Point-in-time feature store of every application snapshot."""
-    return feature_store(spark, root)
+    """Point-in-time feature store of every application snapshot, kept by month."""
+    return stored_features(spark, root)
+
+
+def incremental_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the feature store up to date and report what every ledger delivery changed in it.
+
+    Deliveries that arrived since the last run are stored together; each has its own rows in the report.
+    """
+    refresh_feature_store(spark, root)
+    return L.application_changes(read_table(spark, root, "loan_daily"))
+
+
+INCREMENTAL_FEATURE_REFRESH_SQL = f"""
+WITH delivery AS (
+    SELECT month, lag(month) OVER (ORDER BY month) AS previous
+    FROM (SELECT DISTINCT date_trunc('month', ingested_at)::DATE AS month FROM loan_daily)),
+spine AS (
+    SELECT d.month, l.loan_id, l.Customer_ID, {parse_date('l.loan_start_date')} AS start, l.loan_amt, l.tenure,
+           date_trunc('month', {parse_date('l.loan_start_date')})::DATE AS application_month
+    FROM delivery d JOIN loan_daily l ON l.installment_num = 0 AND date_trunc('month', l.ingested_at) <= d.month
+    QUALIFY row_number() OVER (PARTITION BY d.month, l.loan_id ORDER BY l.ingested_at DESC) = 1),
+now AS (SELECT * FROM spine WHERE application_month IS NOT NULL),
+before AS (SELECT d.month AS next, n.* FROM delivery d JOIN now n ON n.month = d.previous),
+change AS (
+    SELECT coalesce(n.month, b.next) AS delivery_month, coalesce(n.application_month, b.application_month) AS application_month,
+           count(*) FILTER (WHERE b.loan_id IS NULL) AS added, count(*) FILTER (WHERE n.loan_id IS NULL) AS removed,
+           count(*) FILTER (WHERE n.loan_id = b.loan_id AND (n.Customer_ID, n.start, n.loan_amt, n.tenure)
+                                  IS DISTINCT FROM (b.Customer_ID, b.start, b.loan_amt, b.tenure)) AS changed,
+           count(n.loan_id) AS applications
+    FROM now n FULL JOIN before b
+      ON b.next = n.month AND b.loan_id = n.loan_id AND b.application_month = n.application_month
+    GROUP BY ALL)
+SELECT * FROM change WHERE added + removed + changed > 0
+"""
 
 
 def training_set(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF,
                  features: DataFrame | None = None) -> DataFrame:
-    """Feature snapshots up to `cutoff` inner-joined to matured labels on loan and customer."""
-    fs = feature_store(spark, root) if features is None else features
+    """Stored feature snapshots up to `cutoff` inner-joined to matured labels on loan and customer."""
+    fs = stored_features(spark, root, upto=cutoff) if features is None else features
     fs = fs.filter(F.col("feature_snapshot_date") <= to_date_lit(cutoff))
     labels = L.matured_labels(read_table(spark, root, "loan_daily")).select(
         "loan_id", "Customer_ID", "label", "label_def")
@@ -172,7 +253,7 @@ def feature_psi(spark: SparkSession, root: str, snapshot: str = DEFAULT_CUTOFF,
     """
     from loanlens.operators import metrics as M
     from loanlens.operators import modeling as MD
-    fs = feature_store(spark, root)
+    fs = stored_features(spark, root)
     cols = numeric_features(fs)
     lo, hi = MD.relative_windows(snapshot, label_lag)["train"]
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
