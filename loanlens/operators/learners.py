@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        LogisticRegression, LogisticRegressionModel,
@@ -90,10 +91,18 @@ def fit_forest(train: DataFrame, features: list, label: str, weight: str | None,
 
 
 def fit_boosted(train: DataFrame, features: list, label: str, rounds: int = 100, depth: int = 3,
-                rate: float = 0.05, min_leaf: int = 20, subsample: float = 0.8, seed: int = 42):
+                rate: float = 0.05, min_leaf: int = 20, subsample: float = 0.8, seed: int = 42,
+                validation: str | None = None):
+    """Boosted trees, `rounds` of them at most.
+
+    `validation` names a boolean column. Its rows are not learned from; boosting ends when another
+    tree no longer lowers their loss by a thousandth, and the trees up to the best one are kept.
+    """
     gbt = GBTClassifier(featuresCol=FEATURES_COL, labelCol=label, maxIter=rounds, maxDepth=depth,
                         stepSize=rate, minInstancesPerNode=min_leaf, subsamplingRate=subsample,
                         seed=seed)
+    if validation:
+        gbt = gbt.setParams(validationIndicatorCol=validation, validationTol=0.001)
     return _fit_persisted(gbt, assemble(train, features).withColumn(label, F.col(label).cast("double")))
 
 
@@ -127,9 +136,13 @@ def importances(model, features: list, top: int = 20) -> list:
 
 def save_bundle(spark: SparkSession, store: str, model_id: str, version: str, kind: str, model,
                 meta: dict) -> str:
-    """Save model and metadata (features, fitted statistics, metrics) and register the version."""
-    path = os.path.join(store, model_id, version)
-    model.write().overwrite().save(os.path.join(path, "model"))
+    """Save model and metadata (features, fitted statistics, metrics) and register the version.
+
+    Each save has a folder of its own and is registered last, so the registry never names a model that
+    is only half written, also when a version is trained again.
+    """
+    path = os.path.join(store, model_id, f"{version}-{uuid.uuid4().hex}")
+    model.write().save(os.path.join(path, "model"))
     doc = dict(meta, model_id=model_id, model_version=version, model_type=kind)
     spark.createDataFrame([(json.dumps(doc, default=str),)], "doc string").coalesce(1) \
         .write.mode("overwrite").text(os.path.join(path, "meta"))
@@ -149,7 +162,8 @@ def _date_or_none(value):
 
 
 def latest_bundle(spark: SparkSession, store: str, model_id: str, on=None):
-    """Load the newest registered bundle of a model (trained on or before `on`); error if none."""
+    """Load the registered bundle of a model with the newest training snapshot, on or before `on`; of
+    several the last trained. Error if there is none."""
     registry = os.path.join(store, "registry")
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(registry)
@@ -158,7 +172,7 @@ def latest_bundle(spark: SparkSession, store: str, model_id: str, on=None):
     reg = spark.read.parquet(registry).filter(F.col("model_id") == model_id)
     if on is not None:
         reg = reg.filter(F.col("training_snapshot") <= F.lit(on).cast("date"))
-    row = reg.orderBy(F.col("trained_at").desc()).first()
+    row = reg.orderBy(F.desc_nulls_last("training_snapshot"), F.desc("trained_at")).first()
     if row is None:
         raise LookupError(f"no registered version of {model_id}")
     meta = json.loads(spark.read.text(os.path.join(row.path, "meta")).first()[0])

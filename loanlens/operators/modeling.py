@@ -113,22 +113,55 @@ def balanced_weights(df: DataFrame, label: str) -> DataFrame:
 # Fitted preprocessing: exact medians and standardisation, learnt on the training rows only
 # ---------------------------------------------------------------------------------------------
 
-def long_values(df: DataFrame, columns: list) -> DataFrame:
-    """(column_name, value) rows for the given numeric columns."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                      for c in columns])
-    return df.select(F.inline(pairs))
+MEDIAN_RANGES = 500
 
 
 def exact_medians(df: DataFrame, columns: list) -> DataFrame:
-    """Exact median (middle pair averaged) and NULL count per column."""
-    from loanlens.operators import ranking as R
-    long = long_values(df, columns)
-    med = R.exact_median(long, ["column_name"], "value", out="median")
-    missing = long.groupBy("column_name").agg(F.count_if(F.col("value").isNull()).alias("missing"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(med, "column_name", "left").join(missing, "column_name", "left").select(
-        "column_name", "median", F.coalesce(F.col("missing"), F.lit(0)).alias("missing"))
+    """Exact median (middle pair averaged) and NULL count per column.
+
+    Every pass over `df` counts the values of all columns in equal ranges between two bounds, and the
+    next pass looks only at the range that holds the middle, between the least and the greatest value
+    found there. A pass exchanges at most `MEDIAN_RANGES` counts per column and task, and a few passes
+    suffice, so store `df` first where it is costly to compute. NaN counts as missing.
+    """
+    def value(c: str):
+        x = F.col(c).cast("double")
+        return F.when(~F.isnan(x), x)
+
+    extremes = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(value(c)), F.min(value(c)), F.max(value(c))).alias(f"c{i}") for i, c in enumerate(columns)]).first()
+    counts = [extremes[i + 1][0] for i in range(len(columns))]
+    medians: list[float | None] = [None] * len(columns)
+    # Per open column: bounds of the middle, and its (lower) rank among the values between them.
+    bounds = {i: (extremes[i + 1][1], extremes[i + 1][2], (counts[i] + 1) // 2) for i in range(len(columns)) if counts[i]}
+    while bounds:
+        for i, (low, high, _) in list(bounds.items()):
+            if low == high:
+                medians[i] = low
+                del bounds[i]
+        if not bounds:
+            break
+        cells = []
+        for i, (low, high, _) in bounds.items():
+            x = value(columns[i])
+            place = F.least(F.floor((x / 2 - low / 2) / (high / 2 - low / 2) * MEDIAN_RANGES), F.lit(MEDIAN_RANGES - 1))
+            cells.append(F.when(x.between(low, high), F.struct(F.lit(i).alias("column"), place.alias("place"), x.alias("value"))))
+        found = (df.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*").groupBy("column", "place")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+                 .orderBy("column", "place").collect())
+        for i, (_, _, rank) in list(bounds.items()):
+            ranges = iter([r for r in found if r.column == i])
+            below, middle = 0, next(ranges)
+            while below + middle.n < rank:
+                below, middle = below + middle.n, next(ranges)
+            if counts[i] % 2 == 0 and below + middle.n == rank:
+                # The middle pair is the greatest value of this range and the least of the next.
+                medians[i] = (middle.high + next(ranges).low) / 2
+                del bounds[i]
+            else:
+                bounds[i] = (middle.low, middle.high, rank - below)
+    return df.sparkSession.createDataFrame(
+        [(c, m, extremes.rows - n) for c, m, n in zip(columns, medians, counts)], "column_name string, median double, missing long")
 
 
 def standard_stats(df: DataFrame, columns: list) -> DataFrame:

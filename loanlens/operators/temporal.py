@@ -10,7 +10,7 @@ spine; adaptive execution broadcasts them when their measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import parse_date_multi
@@ -76,6 +76,29 @@ def window_stats(spine: DataFrame, events: DataFrame, at: str, event_date: str,
     return spine.join(stats, [KEY, at], "left")
 
 
+def running_sums(spine: DataFrame, events: DataFrame, at: str, event_date: str, values: dict,
+                 first_day: int | None = None, last_day: int = 0) -> DataFrame:
+    """Sums of whole-number `values` (name to Column) over a date window before each spine row's date.
+
+    The window runs from `first_day` (NULL: the beginning) to `last_day` days after `at`, both
+    included; past days are negative. Events are summed per customer and date, then one sorted pass
+    per customer adds them up, and a window is the difference of two running sums. A long history
+    costs no more than a short one, and whole numbers stay exact. Returns one row per distinct
+    (customer, date), with 0 for windows without events.
+    """
+    names = list(values)
+    daily = events.select(F.col(KEY), F.col(event_date).alias("_day"), *[v.cast("long").alias(c) for c, v in values.items()])
+    daily = daily.groupBy(KEY, "_day").agg(*[F.sum(c).alias(c) for c in names])
+    ends = [F.struct(F.lit(1).alias("_sign"), F.date_add(at, last_day).alias("_day"))]
+    if first_day is not None:
+        ends.append(F.struct(F.lit(-1).alias("_sign"), F.date_add(at, first_day - 1).alias("_day")))
+    asked = _pairs(spine, at).select(KEY, at, F.inline(F.array(*ends)))
+    so_far = Window.partitionBy(KEY).orderBy("_day")  # a range: all rows of a day share its sum
+    totals = asked.unionByName(daily, allowMissingColumns=True).select(
+        KEY, at, "_sign", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in names])
+    return totals.where("_sign IS NOT NULL").groupBy(KEY, at).agg(*[F.sum(F.col(c) * F.col("_sign")).alias(c) for c in names])
+
+
 def strictly_before(event: Column, at: Column) -> Column:
     return event < at
 

@@ -70,13 +70,14 @@ def prior_signal_stats(spark: SparkSession, root: str, signal: str = "fe_10") ->
     spine = dated_spine(spark, root).select("loan_id", "Customer_ID", "loan_start_date")
     events = T.dated_versions(read_table(spark, root, "customer_clickstream"),
                               out="event_date").filter(F.col(signal).isNotNull())
-    out = T.window_stats(spine, events.select("Customer_ID", "event_date", signal),
-                         "loan_start_date", "event_date", T.strictly_before,
-                         [F.avg(signal).alias(f"{signal}_mean"),
-                          F.stddev_samp(signal).alias(f"{signal}_std"),
-                          F.count(F.lit(1)).alias("n_signals")])
-    return out.select("loan_id", f"{signal}_mean", f"{signal}_std",
-                      F.coalesce(F.col("n_signals"), F.lit(0)).alias("n_signals"))
+    x = F.col(signal).cast("long")
+    sums = T.running_sums(spine, events, "loan_start_date", "event_date", {"n": F.lit(1), "total": x, "squares": x * x}, last_day=-1)
+    # n * squares - total ** 2 is exact before it is divided.
+    spread = F.col("n").cast("decimal(38,0)") * F.col("squares") - F.col("total").cast("decimal(38,0)") * F.col("total")
+    out = spine.join(sums, ["Customer_ID", "loan_start_date"], "left")
+    return out.select("loan_id", F.try_divide("total", "n").alias(f"{signal}_mean"),
+                      F.when(F.col("n") > 1, F.sqrt(spread.cast("double") / F.col("n") / (F.col("n") - 1))).alias(f"{signal}_std"),
+                      F.coalesce("n", F.lit(0)).alias("n_signals"))
 
 
 PRIOR_SIGNAL_STATS_SQL = SPINE_SQL + f"""

@@ -13,7 +13,7 @@ from loanlens.operators import bureau as B
 from loanlens.operators import ledger as L
 from loanlens.operators import silver as S
 from loanlens.operators.reuse import shared
-from loanlens.plans import audits, cleaning, models, monitoring, portfolio, silver
+from loanlens.plans import audits, cleaning, models, monitoring, portfolio, registry, silver
 from loanlens.sources.snapshots import path_exists, write_quarantine, write_snapshot
 from loanlens.sources.tables import read_table
 
@@ -144,3 +144,13 @@ def batch_inference(spark: SparkSession, root: str, snapshot: str = models.SCORI
     table = silver.work_dir(spark, "predictions", root)
     path = write_snapshot(scored.drop("model_id"), f"{table}/model_id={model_id}", snapshot, "inference_date")
     return spark.read.schema(scored.schema).option("basePath", table).parquet(path)
+
+
+def inference_backfill(spark: SparkSession, root: str, snapshot: str = "2024-12-01", months: int = 8) -> DataFrame:
+    """Model-month pairs among the last `months` month starts that the delivered scores lack.
+
+    Each is scored and stored among the predictions, unless an earlier run has done so.
+    """
+    pairs = shared(registry.inference_backfill(spark, root, snapshot, months))
+    models.backfill_scores(spark, root, pairs, silver.work_dir(spark, "predictions", root))
+    return pairs

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import math
+import random
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -182,3 +184,33 @@ def test_invalid_value_policies(spark):
     assert dropped.count() + gone.count() == df.count()
     unchanged, _ = Q.handle_invalid(df, "amt", valid, "default")
     assert [r.amt for r in unchanged.orderBy("id").collect()] == [5.0, -1.0, None]
+
+
+def test_running_sums_equal_the_events_in_each_window(spark):
+    rng = random.Random(6)
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    events = [(rng.choice("AB"), day(rng.randrange(60)), rng.choice([None, -3, 5, 2**40])) for _ in range(150)]
+    spine = [(i, rng.choice("ABC"), day(rng.randrange(-5, 70))) for i in range(40)]
+    frame = spark.createDataFrame(events, "Customer_ID string, day date, x long")
+    asked = spark.createDataFrame(spine, "loan_id long, Customer_ID string, at date")
+    for first, last in ((None, -1), (-10, 0), (None, 0)):
+        sums = T.running_sums(asked, frame, "at", "day", {"n": F.lit(1), "total": F.col("x")}, first, last)
+        got = {(r.Customer_ID, r.at): (r.n, r.total) for r in sums.collect()}
+        for _, who, at in spine:
+            inside = [x for c, d, x in events if c == who and (first is None or d >= at + dt.timedelta(days=first))
+                      and d <= at + dt.timedelta(days=last)]
+            assert got[who, at] == (len(inside), sum(x or 0 for x in inside))
+
+
+def test_medians_by_narrowing_ranges(spark):
+    rng = random.Random(8)
+    columns = {"even": [rng.random() for _ in range(400)], "ties": [rng.choice([1.0, 2.0, 7.5]) for _ in range(400)],
+               "wild": [rng.choice([-1e300, 1e300, 3.0, rng.gauss(0, 1), None]) for _ in range(400)],
+               "one": [4.0] + [None] * 399, "none": [None] * 400, "nan": [float("nan"), 1.0, 2.0] + [None] * 397,
+               "close": [1 + rng.randrange(9) * 2**-52 for _ in range(400)], "pair": [-5.0, 8.0] + [None] * 398}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    got = {r.column_name: (r.median, r.missing) for r in MD.exact_medians(df, list(columns)).collect()}
+    for c, values in columns.items():
+        known = [v for v in values if v is not None and v == v]
+        assert got[c] == (statistics.median(known) if known else None, len(values) - len(known)), c
+    assert {r.median for r in MD.exact_medians(df.limit(0), ["even", "ties"]).collect()} == {None}
