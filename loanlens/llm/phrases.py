@@ -8,10 +8,11 @@ one window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,35 +21,35 @@ from loanlens.operators.reuse import shared
 
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
-WORD = r"[^\x20\x09]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Pairs of words are noted in a bitmap of 16 MB, made and sent in blocks of 4 KB.
+PIECE_ENDS = ".,;:!?\x0B\x0C\r"
+# Sequences of words are noted in a bitmap of 16 MB, made and sent in blocks of 4 KB.
 SLOTS, BLOCK = 1 << 27, 1 << 15
 
 
 def word_windows(docs: DataFrame) -> DataFrame:
     """`lang` and one column per word (`WORDS`) for the window that each word of the texts starts."""
-    text = F.translate("text", UPPER, LOWER)
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, PIECE_END)).alias("piece"))
-    words = pieces.select("lang", F.regexp_extract_all("piece", F.lit(WORD), F.lit(0)).alias("words")).where("size(words) > 0")
+    # One character ends all pieces and one all words, so that both cuts are plain.
+    text = F.translate("text", UPPER + PIECE_ENDS + "\t", LOWER + "\n" * len(PIECE_ENDS) + " ")
+    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, "\n")).alias("piece"))
+    words = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words")).where("size(words) > 0")
     # Zipping an array with itself, each time a word ahead, pads the shorter ones with NULL.
     ahead = [F.col("words"), *[F.slice("words", i, F.size("words")) for i in range(2, LONGEST + 1)]]
     return words.select("lang", F.inline(F.arrays_zip(*ahead)).alias(*WORDS))
 
 
-def pair_key(first: str, second: str) -> Column:
-    return F.when(F.col(second).isNotNull(), F.xxhash64("lang", first, second))
+def sequence_key(*words: str) -> Column:
+    return F.when(F.col(words[-1]).isNotNull(), F.xxhash64("lang", *words))
 
 
-def frequent_pairs(windows: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the slots of all word pairs that occur `min_count` times or more.
+def frequent_sequences(windows: DataFrame, size: int, min_count: int) -> np.ndarray:
+    """Bitmap of the slots of all sequences of `size` words that occur `min_count` times or more.
 
-    A rare pair may share a slot with a frequent one, so a set bit proves nothing and an unset one
-    proves that the pair is rare.
+    A rare sequence may share a slot with a frequent one, so a set bit proves nothing and an unset
+    one proves that the sequence is rare.
     """
-    counts = windows.select(pair_key("w1", "w2").alias("pair")).where("pair IS NOT NULL").groupBy("pair").count()
-    slots = counts.where(F.col("count") >= min_count).select(F.pmod("pair", F.lit(SLOTS)).alias("slot"))
+    counts = windows.select(sequence_key(*WORDS[:size]).alias("key")).where("key IS NOT NULL").groupBy("key").count()
+    slots = counts.where(F.col("count") >= min_count).select(F.pmod("key", F.lit(SLOTS)).alias("slot"))
 
     def note(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(BLOCK, dtype=bool)
@@ -62,27 +63,34 @@ def frequent_pairs(windows: DataFrame, min_count: int) -> np.ndarray:
     return bitmap.ravel()
 
 
-def cut_windows(windows: DataFrame, min_count: int) -> DataFrame:
-    """`windows` cut before the first pair of neighbours that occurs less than `min_count` times.
-
-    No phrase across such a pair can occur `min_count` times, so the counts of all phrases that do
-    stay exact, while most windows become short and equal to many others.
-    """
-    bitmap = windows.sparkSession.sparkContext.broadcast(frequent_pairs(windows, min_count))
+def words_before_rare(bitmap: Broadcast, size: int) -> Callable[..., Column]:
+    """Function of the keys of a window's sequences of `size` words: how many words it has before a rare one ends."""
 
     @F.pandas_udf("int")
-    def frequent_neighbours(pairs: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for columns in pairs:
-            kept, length = np.ones(len(columns[0]), dtype=bool), np.ones(len(columns[0]), dtype=np.int32)
-            for pair in columns:
-                slot = pair.to_numpy() % SLOTS
+    def length(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for columns in parts:
+            kept, words = np.ones(len(columns[0]), dtype=bool), np.full(len(columns[0]), size - 1, dtype=np.int32)
+            for key in columns:
+                slot = key.to_numpy() % SLOTS
                 kept &= (bitmap.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
-                length += kept
-            yield pd.Series(length)
+                words += kept
+            yield pd.Series(words)
+
+    return length
 
-    keys = [F.coalesce(pair_key(a, b), F.lit(0)) for a, b in zip(WORDS, WORDS[1:])]
-    cut = windows.withColumn("length", frequent_neighbours(*keys))
-    return cut.select("lang", *[F.when(F.col("length") >= i, F.col(w)).alias(w) for i, w in enumerate(WORDS, start=1)])
+
+def cut_windows(windows: DataFrame, min_count: int) -> DataFrame:
+    """`windows` cut before the first pair, and then the first triple, that occurs less than `min_count` times.
+
+    No phrase with such a part can occur `min_count` times, so the counts of all phrases that do stay
+    exact, while most windows become short and equal to many others.
+    """
+    for size in range(2, LONGEST):
+        bitmap = windows.sparkSession.sparkContext.broadcast(frequent_sequences(windows, size, min_count))
+        keys = [F.coalesce(sequence_key(*WORDS[i:i + size]), F.lit(0)) for i in range(LONGEST - size + 1)]
+        cut = windows.withColumn("length", words_before_rare(bitmap, size)(*keys))
+        windows = cut.select("lang", *[F.when(F.col("length") >= i, F.col(w)).alias(w) for i, w in enumerate(WORDS, start=1)])
+    return windows
 
 
 def phrase_counts(windows: DataFrame) -> DataFrame:
