@@ -63,34 +63,36 @@ def frequent_sequences(windows: DataFrame, size: int, min_count: int) -> np.ndar
     return bitmap.ravel()
 
 
-def words_before_rare(bitmap: Broadcast, size: int) -> Callable[..., Column]:
-    """Function of the keys of a window's sequences of `size` words: how many words it has before a rare one ends."""
+def leading_frequent(bitmaps: list[Broadcast]) -> Callable[..., Column]:
+    """Function of one key per bitmap: how many keys come before the first that its bitmap tells to be rare."""
 
     @F.pandas_udf("int")
-    def length(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    def count(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for columns in parts:
-            kept, words = np.ones(len(columns[0]), dtype=bool), np.full(len(columns[0]), size - 1, dtype=np.int32)
-            for key in columns:
+            kept, leading = np.ones(len(columns[0]), dtype=bool), np.zeros(len(columns[0]), dtype=np.int32)
+            for key, bitmap in zip(columns, bitmaps):
                 slot = key.to_numpy() % SLOTS
                 kept &= (bitmap.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
-                words += kept
-            yield pd.Series(words)
+                leading += kept
+            yield pd.Series(leading)
 
-    return length
+    return lambda *keys: count(*[F.coalesce(key, F.lit(0)) for key in keys])
 
 
 def cut_windows(windows: DataFrame, min_count: int) -> DataFrame:
-    """`windows` cut before the first pair, and then the first triple, that occurs less than `min_count` times.
+    """`windows` cut before the first pair or triple that occurs less than `min_count` times.
 
     No phrase with such a part can occur `min_count` times, so the counts of all phrases that do stay
     exact, while most windows become short and equal to many others.
     """
-    for size in range(2, LONGEST):
-        bitmap = windows.sparkSession.sparkContext.broadcast(frequent_sequences(windows, size, min_count))
-        keys = [F.coalesce(sequence_key(*WORDS[i:i + size]), F.lit(0)) for i in range(LONGEST - size + 1)]
-        cut = windows.withColumn("length", words_before_rare(bitmap, size)(*keys))
-        windows = cut.select("lang", *[F.when(F.col("length") >= i, F.col(w)).alias(w) for i, w in enumerate(WORDS, start=1)])
-    return windows
+    broadcast = windows.sparkSession.sparkContext.broadcast
+    pairs = broadcast(frequent_sequences(windows, 2, min_count))
+    both = leading_frequent([pairs, pairs])(sequence_key("w1", "w2"), sequence_key("w2", "w3")) == 2
+    triples = broadcast(frequent_sequences(windows.select("lang", *WORDS[:3]).where(both), 3, min_count))
+    more = leading_frequent([pairs, triples, triples])(
+        sequence_key("w1", "w2"), sequence_key("w1", "w2", "w3"), sequence_key("w2", "w3", "w4"))
+    cut = windows.withColumn("more", more)
+    return cut.select("lang", "w1", *[F.when(F.col("more") >= i, F.col(w)).alias(w) for i, w in enumerate(WORDS[1:], start=1)])
 
 
 def phrase_counts(windows: DataFrame) -> DataFrame:
