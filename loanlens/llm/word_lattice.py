@@ -54,7 +54,8 @@ def token_counts(docs: DataFrame) -> DataFrame:
                 found[bool(learned)].update(text_tokens(text))
                 if len(found[True]) + len(found[False]) > HELD_WORDS:
                     yield report()
-        yield report()
+        if found[True] or found[False]:
+            yield report()
 
     return (docs.select("text", "learned").mapInPandas(count, "word string, uses long, known long")
             .groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("known").alias("known")))
