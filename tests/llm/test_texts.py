@@ -114,9 +114,36 @@ def test_notices_without_the_word_licence_are_found(spark):
     plain = ["Sie kam mit dem Zug.", "The film was released under another title.", "All seats are reserved."]
     docs = spark.createDataFrame([(i, line) for i, line in enumerate([*lines, *plain])], "doc_id long, text string")
     assert {r.text: r.family for r in licenses.find_licenses(docs).collect()} == lines
-    for family, texts in licenses.NOTICES.items():
-        known = spark.createDataFrame([(text,) for text in texts], "text string")
-        assert known.where(~F.col("text").rlike(licenses.SPEAKS_OF_LICENSING)).count() == 0, family
+
+
+def test_licences_with_similar_names_are_told_apart(spark):
+    lines = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1", "Licensed under the Apache License, Version 1.0.": "unknown",
+        "Licensed under CC BY 3.0.": "CC-BY-3.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY 2.5.": "unknown",
+        "Released under the BSD 2-Clause License.": "BSD-2-Clause", "Released under the three-clause BSD license.": "BSD-3-Clause",
+        "This project is not licensed under the terms of the MIT license.": "unknown",
+        "Licensed under the MIT License or the Apache License, Version 2.0.": "unknown",
+        "WTFPL applies.": "WTFPL", "Veröffentlicht unter der MIT-Lizenz.": "MIT"}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.text: r.family for r in licenses.find_licenses(docs).collect()} == lines
+
+
+def test_the_version_on_the_next_line_counts(spark):
+    header = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License\n"
+              "as published by its authors; either version 2\nof the License, or any later version.")
+    docs = spark.createDataFrame([(1, header), (2, header.replace("version 2", "version 3"))], "doc_id long, text string")
+    found = {(r.doc_id, r.paragraph): r.family for r in licenses.find_licenses(docs).collect()}
+    assert found[2, 1] == "GPL-3.0" and found[1, 1] in ("unknown", "GPL-2.0")
+
+
+def test_prose_holds_no_licences(spark, prose):
+    rng = np.random.default_rng(5)
+    docs = spark.createDataFrame([(i, prose(rng, 60, lang)) for i, lang in enumerate(["en", "fr", "de"] * 50)], "doc_id long, text string")
+    assert licenses.find_licenses(docs).count() == 0
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
 def test_wrapped_notices_are_judged_whole(spark):
