@@ -27,15 +27,15 @@ PIECE_ENDS = ".,;:!?\x0B\x0C\r"
 SLOTS, BLOCK = 1 << 27, 1 << 15
 
 
-def word_windows(docs: DataFrame) -> DataFrame:
-    """`lang` and one column per word (`WORDS`) for the window that each word of the texts starts."""
+def word_windows(docs: DataFrame, size: int = LONGEST) -> DataFrame:
+    """`lang` and one column per word (`WORDS`) for the window of `size` words that each word of the texts starts."""
     # One character ends all pieces and one all words, so that both cuts are plain.
     text = F.translate("text", UPPER + PIECE_ENDS + "\t", LOWER + "\n" * len(PIECE_ENDS) + " ")
     pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, "\n")).alias("piece"))
     words = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words")).where("size(words) > 0")
     # Zipping an array with itself, each time a word ahead, pads the shorter ones with NULL.
-    ahead = [F.col("words"), *[F.slice("words", i, F.size("words")) for i in range(2, LONGEST + 1)]]
-    return words.select("lang", F.inline(F.arrays_zip(*ahead)).alias(*WORDS))
+    ahead = [F.col("words"), *[F.slice("words", i, F.size("words")) for i in range(2, size + 1)]]
+    return words.select("lang", F.inline(F.arrays_zip(*ahead)).alias(*WORDS[:size]))
 
 
 def sequence_key(*words: str) -> Column:
@@ -79,19 +79,19 @@ def leading_frequent(bitmaps: list[Broadcast]) -> Callable[..., Column]:
     return lambda *keys: count(*[F.coalesce(key, F.lit(0)) for key in keys])
 
 
-def cut_windows(windows: DataFrame, min_count: int) -> DataFrame:
-    """`windows` cut before the first pair or triple that occurs less than `min_count` times.
+def cut_windows(docs: DataFrame, min_count: int) -> DataFrame:
+    """The windows of `docs` cut before the first pair or triple that occurs less than `min_count` times.
 
     No phrase with such a part can occur `min_count` times, so the counts of all phrases that do stay
     exact, while most windows become short and equal to many others.
     """
-    broadcast = windows.sparkSession.sparkContext.broadcast
-    pairs = broadcast(frequent_sequences(windows, 2, min_count))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    pairs = broadcast(frequent_sequences(word_windows(docs, 2), 2, min_count))
     both = leading_frequent([pairs, pairs])(sequence_key("w1", "w2"), sequence_key("w2", "w3")) == 2
-    triples = broadcast(frequent_sequences(windows.select("lang", *WORDS[:3]).where(both), 3, min_count))
+    triples = broadcast(frequent_sequences(word_windows(docs, 3).where(both), 3, min_count))
     more = leading_frequent([pairs, triples, triples])(
         sequence_key("w1", "w2"), sequence_key("w1", "w2", "w3"), sequence_key("w2", "w3", "w4"))
-    cut = windows.withColumn("more", more)
+    cut = word_windows(docs).withColumn("more", more)
     return cut.select("lang", "w1", *[F.when(F.col("more") >= i, F.col(w)).alias(w) for i, w in enumerate(WORDS[1:], start=1)])
 
 
@@ -117,8 +117,7 @@ def collocations(docs: DataFrame, min_count: int = 30, scale: int = 2_000_000, c
     least `covered` per cent as often. Returns `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` (words of the
     language) and `score`, ordered by score, `a` and phrase. No rows give no rows.
     """
-    windows = word_windows(docs)
-    counts = shared(phrase_counts(cut_windows(windows, min_count)).where((F.col("f") >= min_count) | (F.size("words") == 0)))
+    counts = shared(phrase_counts(cut_windows(docs, min_count)).where((F.col("f") >= min_count) | (F.size("words") == 0)))
     totals = counts.where("size(words) = 0").select("lang", F.col("f").alias("n"))
     phrases = counts.where("size(words) > 0")
     candidates = phrases.where("size(words) > 1").withColumnRenamed("f", "a")
