@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import loan_id_cohort, parse_date_multi
 from loanlens.operators import ledger as L
+from loanlens.operators.reconciliation import reconcile_ledger
 from loanlens.plans.sql_text import (CURRENT_LEDGER, LABELS, MISSED, dpd, parse_date, valid_id,
                                      with_ctes)
 from loanlens.sources.tables import read_table
@@ -220,3 +221,32 @@ c AS (SELECT snap AS snapshot_date, from_bucket, bucket AS to_bucket, count(*) A
       FROM p WHERE prev = mob - 1 GROUP BY ALL)
 SELECT *, loans / sum(loans) OVER (PARTITION BY snapshot_date, from_bucket) AS share FROM c
 """
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows whose arrears or balance don't follow from the payments, and the labels that hinge on them."""
+    return reconcile_ledger(read_table(spark, root, "loan_daily"))
+
+
+_DUE_DAYS = lambda overdue: dpd(missed=f"(CASE WHEN due_amt > 0 AND {overdue} IS NOT NULL "
+                                       f"THEN CAST(ceil({overdue} / due_amt) AS INTEGER) ELSE 0 END)")
+
+LEDGER_RECONCILIATION_SQL = with_ctes(CURRENT_LEDGER) + f"""
+, pairs AS (
+    SELECT c.*, {parse_date('c.snapshot_date')} AS snap, c.installment_num > 0 AND e.loan_id IS NULL AS gap,
+           CASE WHEN c.installment_num = 0 THEN 0 ELSE e.overdue_amt END + c.due_amt - c.paid_amt AS arrears,
+           CASE WHEN c.installment_num = 0 THEN c.loan_amt ELSE e.balance END - c.paid_amt AS owed
+    FROM current_ledger c LEFT JOIN current_ledger e ON e.loan_id = c.loan_id AND e.installment_num = c.installment_num - 1
+                                                    AND e.installment_num >= 0
+    WHERE c.installment_num >= 0),
+checked AS (SELECT * REPLACE (CASE WHEN arrears < 0 THEN 0 ELSE arrears END AS arrears,
+                              CASE WHEN owed < 0 THEN 0 ELSE owed END AS owed) FROM pairs)
+SELECT loan_id, installment_num, 'gap' AS finding, NULL::DOUBLE AS stored, NULL::DOUBLE AS expected, false AS label_changes
+FROM checked WHERE gap
+UNION ALL
+SELECT loan_id, installment_num, 'overdue_amt', overdue_amt, arrears,
+       installment_num = 6 AND coalesce(({_DUE_DAYS('overdue_amt')} >= 30) <> ({_DUE_DAYS('arrears')} >= 30), false)
+FROM checked WHERE NOT gap AND abs(overdue_amt - arrears) > 0.05
+UNION ALL
+SELECT loan_id, installment_num, 'balance', balance, owed, false FROM checked WHERE NOT gap AND abs(balance - owed) > 0.05
+"""
