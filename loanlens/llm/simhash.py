@@ -72,8 +72,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     is_set = slots.where("bit = 0 OR part & bit != 0").select(
         F.col("id").alias("b"), F.col("fingerprint").alias("fb"), "slot", F.expr("part & ~bit").alias("part"))
     near = f"bit_count(fa ^ fb) <= {max_bits} AND (l.slot < {BITS} OR fa < fb)"
+    # Size estimates ignore that every fingerprint has become many rows, so a broadcast could not fit in memory.
     return unset.alias("l").join(
-        is_set.alias("r"), F.expr(f"l.slot = r.slot AND l.part = r.part AND {near}")).select("a", "b")
+        is_set.hint("merge").alias("r"), F.expr(f"l.slot = r.slot AND l.part = r.part AND {near}")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import xxhash
 
 from loanlens.operators.graph import connected_components
-from loanlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from loanlens.llm.simhash import close_fingerprints, drop_near_duplicates, fingerprint, near_duplicates
 
 
 def smallest_reachable(nodes, links):
@@ -70,3 +70,9 @@ def test_groups_match_a_comparison_of_all_pairs(spark, prose):
     assert sorted((r.doc_id for r in kept.collect()), key=lambda i: (i is None, i)) == [*sorted(set(want.values())), None]
     assert kept.columns == docs.columns
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_fingerprint_keys_are_never_broadcast(spark, tmp_out):
+    spark.range(3000).selectExpr("id", "xxhash64(id) AS fingerprint").write.parquet(f"{tmp_out}/prints")
+    pairs = close_fingerprints(spark.read.parquet(f"{tmp_out}/prints"), 3)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
