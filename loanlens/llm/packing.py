@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -55,20 +55,26 @@ def load_encoding(definition: str) -> tiktoken.Encoding:
 _encodings: dict[int, tiktoken.Encoding] = {}
 
 
-def encode(definition: str, text: str) -> bytes:
-    """Ids of a text as little-endian 32-bit integers.
+def encoder(definition: str) -> Callable[[str], bytes]:
+    """Function that gives the ids of a text as little-endian 32-bit integers.
 
     The fast encoder gives up on about a million white-space characters in a row; such a text goes
-    to the slow one. Workers keep the fast encoder between tasks.
+    to the slow one. Workers keep the fast encoder between tasks. A definition has millions of
+    characters, so a task asks for its encoder once and not for every text.
     """
     key = zlib.crc32(definition.encode())
     if key not in _encodings:
         _encodings[key] = load_encoding(definition)
-    try:
-        ids = _encodings[key].encode_to_numpy(text, allowed_special="all")
-    except ValueError:
-        ids = np.array(tokenizers.Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
-    return ids.astype("<u4", copy=False).tobytes()
+    fast = _encodings[key]
+
+    def encode(text: str) -> bytes:
+        try:
+            ids = fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            ids = np.array(tokenizers.Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4", copy=False).tobytes()
+
+    return encode
 
 
 def cut(tokens: int, capacity: int, piece: int) -> list[int]:
@@ -135,11 +141,12 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int =
         definition = file.read()
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = encoder(definition)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(definition, text or "") + end
+                ids = encode(text or "") + end
                 tokens = len(ids) // 4
                 starts = cut(tokens, capacity, piece)
                 rows += [(doc, a, b - a, zlib.crc32(ids[4 * a:4 * b]), tokens)

@@ -227,6 +227,21 @@ def test_packing_is_an_exact_round_trip(spark, prose):
     assert packing.pack(docs.limit(0), TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
+def test_a_task_reads_the_tokenizer_definition_once():
+    class Definition(str):
+        reads = 0
+
+        def encode(self, *args):
+            Definition.reads += 1
+            return super().encode(*args)
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encode = packing.encoder(Definition(file.read()))
+    assert [len(encode(text)) for text in ["", "a", "a a"] * 5] == [0, 4, 8] * 5
+    assert Definition.reads == 1
+
+
 def test_windows_are_near_equal():
     sizes = np.random.default_rng(10).integers(1, 257, 900)
     loads = np.bincount(packing.balanced_windows(sizes, 100), weights=sizes)
