@@ -158,9 +158,9 @@ def with_model_inputs(spark: SparkSession, root: str, loans: DataFrame) -> DataF
 
 def model_inputs(spark: SparkSession, root: str, spine: DataFrame) -> DataFrame:
     """`loan_id` and the logistic model's raw inputs for the applications in `spine`."""
-    spine = shared(spine)
-    look = H.lookback_for(spark, root, spine.select("loan_id", "Customer_ID", "loan_start_date"))
-    return spine.select("loan_id", "loan_amt", "tenure").join(look, "loan_id")
+    spine = shared(spine.where("loan_id IS NOT NULL")
+                   .select("loan_id", "Customer_ID", "loan_start_date", "loan_amt", "tenure"))
+    return H.with_lookback(spark, root, spine).drop("Customer_ID", "loan_start_date")
 
 
 def fit_preprocessing(train: DataFrame, features: list) -> dict:

@@ -34,6 +34,16 @@ def content(df):
     return {tuple(None if v != v else v for v in r) for r in df.select(*columns).collect()}
 
 
+def test_wide_rows_stay_where_customer_and_date_put_them(spark, tables):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = FT.feature_store(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning(Customer_ID" in plan and "hashpartitioning(loan_id" not in plan
+
+
 def test_only_months_with_changed_inputs_are_rebuilt(spark, tables):
     months = FT.refresh_feature_store(spark, tables)
     assert len(months) > 12 and FT.refresh_feature_store(spark, tables) == []
