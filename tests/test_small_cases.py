@@ -40,6 +40,26 @@ def test_dates_parse_strictly(spark):
     assert _col(spark, ["LN1_2024_07_01", "LN1_2024_13_01", "LN1"], D.loan_id_cohort) == [dt.date(2024, 7, 1), None, None]
 
 
+def test_iso_dates_are_cast_without_a_format(spark):
+    odd = ["2024-02-29", "0000-01-01", "2023-02-29", "2023-05-01\n", "2023-5-1", "2023-05-01 ", "+2023-05-1", "2023-05-01T00:00"]
+    assert _col(spark, odd, lambda c: D.parse_iso(c).cast("string")) == ["2024-02-29", "0000-01-01"] + [None] * 6
+    df = spark.createDataFrame([("2024-02-29",)], "v string").select(D.parse_iso("v"))
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_a_number_is_cleaned_once(spark):
+    df = spark.createDataFrame([("1_0",), ("-1e999",), (None,)], "v string").select(N.clean_decimal("v").alias("x"))
+    assert [r.x for r in df.collect()] == [10.0, None, None]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
+def test_loan_types_are_whole_words(spark):
+    texts = ["Auto Loan, and Auto-Loan", "Auto Loans", "xAuto Loan", "auto-loan", None]
+    df = spark.createDataFrame([(t,) for t in texts], "Type_of_Loan string")
+    flags = B.with_loan_type_columns(df, ["Auto Loan", "auto-loan"])
+    assert [r.has_auto_loan for r in flags.collect()] == [1, 0, 0, 1, 0]
+
+
 def test_age_replacement_and_durations(spark):
     df = spark.createDataFrame([(-1,), (10,), (150,), (151,)], "Age int")
     capped = [r[0] for r in df.select(F.when(F.col("Age") < 0, 18).when(F.col("Age") > 150, 65)
