@@ -84,14 +84,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     fingerprint are linked, NULL and wordless texts (fingerprint 0) included; each distinct
     fingerprint is compared once, however many documents share it. Repeated rows appear as often
     as they do in `docs`; a row without `doc_id` gets its group but never names it. Other columns
-    are ignored; no rows give no rows.
+    are ignored; no rows give no rows. Joins are merged, as both sides grow with the documents.
     """
     prints = shared(fingerprints(docs, shingle_words))
     distinct = shared(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     groups = connected_components(close_fingerprints(distinct.where("id IS NOT NULL"), max_bits))
-    named = (distinct.join(groups, distinct["id"] == groups["node"], "left")
+    named = (distinct.join(groups.hint("merge"), distinct["id"] == groups["node"], "left")
              .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return (prints.join(named, "fingerprint")
+    return (prints.join(named.hint("merge"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
@@ -103,5 +103,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # The merge places the texts by `doc_id`, as the next step needs them anyway.
+    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id IS NULL"))

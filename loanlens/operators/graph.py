@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes, so chains as well as stars shrink to nothing in a logarithmic number of rounds. Only
     the number of remaining links reaches the driver. Neighbours are reduced by a partial
     aggregate, so a node with very many links costs each task one row.
+    The tables joined here grow with the graph, so they are merged, never broadcast by way of the driver.
     """
     a, b = links.columns
     # Both functions skip NULL, so a link with one end becomes a self-link and goes.
@@ -37,13 +38,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves.append(move)
         left = move.select(F.col("node").alias("a"), F.col("target").alias("x"))
         right = move.select(F.col("node").alias("b"), F.col("target").alias("y"))
-        edges = shared(edges.join(left, "a").join(right, "b").where("x != y")
+        edges = shared(edges.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where("x != y")
                        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     placed = moves[0]
     for move in moves[1:]:
         later = move.select(F.col("node").alias("target"), F.col("target").alias("later"))
-        placed = (placed.join(later, "target", "left")
+        placed = (placed.join(later.hint("merge"), "target", "left")
                   .select("node", F.coalesce("later", "target").alias("target")))
     placed = shared(placed)
     names = placed.groupBy("target").agg(F.min("node").alias("component"))
-    return placed.join(names, "target").select("node", "component")
+    return placed.join(names.hint("merge"), "target").select("node", "component")

@@ -1,6 +1,8 @@
 import numpy as np
 import xxhash
 
+from loanlens.llm import simhash
+from loanlens.operators import graph
 from loanlens.operators.graph import connected_components
 from loanlens.llm.simhash import close_fingerprints, drop_near_duplicates, fingerprint, near_duplicates
 
@@ -76,3 +78,19 @@ def test_fingerprint_keys_are_never_broadcast(spark, tmp_out):
     spark.range(3000).selectExpr("id", "xxhash64(id) AS fingerprint").write.parquet(f"{tmp_out}/prints")
     pairs = close_fingerprints(spark.read.parquet(f"{tmp_out}/prints"), 3)
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_table_of_documents_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return shared(df)
+
+    shared = graph.shared
+    monkeypatch.setattr(graph, "shared", noted)
+    monkeypatch.setattr(simhash, "shared", noted)
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('a b c d e f g h i j k l m n o p ', id % 20) AS text")
+    noted(drop_near_duplicates(docs))
+    assert sum("SortMergeJoin" in plan for plan in plans) > 2
+    assert not [plan for plan in plans if "Broadcast" in plan]
