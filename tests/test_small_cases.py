@@ -53,6 +53,13 @@ def test_a_number_is_cleaned_once(spark):
     assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
 
 
+def test_filters_do_not_repeat_the_cleaning_of_numbers(spark):
+    df = spark.createDataFrame([("1_0", "2"), ("900", "3")], "Annual_Income string, Num_of_Loan string")
+    kept = B.clean_numeric_audited(df, list(df.columns)).where("Annual_Income BETWEEN 5 AND 100")
+    assert [tuple(r) for r in kept.collect()] == [(10.0, 2, "1_0", "2")]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(Annual_Income") == 1
+
+
 def test_loan_types_are_whole_words(spark):
     texts = ["Auto Loan, and Auto-Loan", "Auto Loans", "xAuto Loan", "auto-loan", None]
     df = spark.createDataFrame([(t,) for t in texts], "Type_of_Loan string")
