@@ -12,6 +12,7 @@ from loanlens.functions import numbers as N
 from loanlens.functions import text as X
 from loanlens.operators import bureau as B
 from loanlens.operators import governance as G
+from loanlens.operators import learners as LR
 from loanlens.operators import ledger as L
 from loanlens.operators import metrics as M
 from loanlens.operators import modeling as MD
@@ -241,3 +242,22 @@ def test_medians_by_narrowing_ranges(spark):
         known = [v for v in values if v is not None and v == v]
         assert got[c] == (statistics.median(known) if known else None, len(values) - len(known)), c
     assert {r.median for r in MD.exact_medians(df.limit(0), ["even", "ties"]).collect()} == {None}
+
+
+def test_fits_store_only_the_columns_they_read(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(LR, "shared", lambda df: stored.append(set(df.columns)) or df)
+    df = spark.createDataFrame([(f"loan {i}", i % 5.0, i % 3.0, i % 2, 1.0, i > 40) for i in range(60)],
+                               "loan_id string, x double, y double, label int, _weight double, _aside boolean")
+    LR.fit_logistic(df, ["x", "y"], "label", "_weight")
+    LR.fit_boosted(df, ["x", "y"], "label", rounds=2, validation="_aside")
+    assert stored == [{LR.FEATURES_COL, "label", "_weight"}, {LR.FEATURES_COL, "label", "_aside"}]
+
+
+def test_column_statistics_over_several_blocks(spark):
+    columns = [f"c{i}" for i in range(2 * MD.BLOCK_COLUMNS + 1)]
+    df = spark.createDataFrame([[float(i * k) for i in range(len(columns))] for k in (1, 2, 6)], columns)
+    medians = {r.column_name: r.median for r in MD.exact_medians(df, columns).collect()}
+    stats = {r.column_name: (r.mean, r.n) for r in MD.standard_stats(df, columns).collect()}
+    assert medians == {c: 2.0 * i for i, c in enumerate(columns)}
+    assert stats == {c: (3.0 * i, 3) for i, c in enumerate(columns)}
