@@ -44,6 +44,11 @@ def test_wide_rows_stay_where_customer_and_date_put_them(spark, tables):
     assert "hashpartitioning(Customer_ID" in plan and "hashpartitioning(loan_id" not in plan
 
 
+def test_checksums_place_a_customers_rows_once(spark, tables):
+    plan = FT.month_fingerprints(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(Customer_ID") == 1
+
+
 def test_only_months_with_changed_inputs_are_rebuilt(spark, tables):
     months = FT.refresh_feature_store(spark, tables)
     assert len(months) > 12 and FT.refresh_feature_store(spark, tables) == []
